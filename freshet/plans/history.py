@@ -64,6 +64,13 @@ def duplicate_publications(published: DataFrame, key: str = "job_url") -> DataFr
             .where(F.col("runs") >= 2))
 
 
+PUBLISHED_ONCE_CHECK_SQL = f"""
+WITH {PUBLISHED_CTE}
+SELECT job_url, count(DISTINCT run_id) AS runs FROM published
+WHERE job_url IS NOT NULL GROUP BY job_url HAVING count(DISTINCT run_id) >= 2
+"""
+
+
 def classified_rows(spark: SparkSession, root: str) -> tuple[DataFrame, Tables]:
     t = Tables(spark, root)
     cleaned = clean.clean_runs(t.hits)
