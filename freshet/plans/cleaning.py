@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean
+from ..operators.ranking import rank_within
 from ..sources.tables import Tables
 from .common import HIT_COLUMNS, last_run_id
 
@@ -56,9 +57,14 @@ CLEAN_HITS_SQL = f"WITH {CLEANED_CTE} SELECT * FROM cleaned"
 
 
 def sort_newest(spark: SparkSession, root: str) -> DataFrame:
-    """Every run's cleaned rows with their rank in the raw snapshot, newest first."""
+    """Every run's cleaned rows with their rank in the raw snapshot, newest first.
+
+    The rank is computed with :func:`~freshet.operators.ranking.rank_within`, so a
+    run with very many rows is ranked by many tasks.
+    """
     cleaned = clean.clean_runs(Tables(spark, root).hits)
-    return clean.with_newest_rank(cleaned).select(*HIT_COLUMNS, "newest_rank")
+    ranked = rank_within(cleaned, ("run_id",), clean.newest_order(cleaned), "newest_rank")
+    return ranked.select(*HIT_COLUMNS, "newest_rank")
 
 
 SORT_NEWEST_SQL = f"""

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.operators import clean
+from freshet.operators.ranking import rank_within
 from freshet.plans import cleaning
 from tests.oracle import assert_same
 
@@ -63,3 +64,16 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(clean.clean_runs(df).collect())
     b = sorted(clean.clean_runs(df.repartition(7)).collect())
     assert a == b
+
+
+def test_rank_within_spreads_a_hot_group(spark):
+    # One group holds most rows; the ranks must still be 1..n in order.
+    rows = [(0 if i % 10 else 1 + i % 3, (i * 7919) % 1000, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, v int, id int")
+    ranked = rank_within(df, ("g",), [F.col("v").desc(), F.col("id").asc()], "r", partitions=7)
+    got = {(r.g, r.id): r.r for r in ranked.collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        want.update({(g, r[2]): i + 1 for i, r in enumerate(members)})
+    assert got == want
