@@ -230,3 +230,14 @@ SELECT DISTINCT job_url, CAST(NULL AS BIGINT) AS run_id FROM seen_ledger WHERE j
 UNION ALL
 SELECT job_url, run_id FROM published WHERE job_url IS NOT NULL
 """
+
+
+def new_by_run_and_site(spark: SparkSession, root: str) -> DataFrame:
+    """Published rows per run and board: which boards keep yielding new postings."""
+    return (published_rows(spark, root).groupBy("run_id", "site")
+            .agg(F.count(F.lit(1)).alias("new_rows")))
+
+
+NEW_BY_RUN_AND_SITE_SQL = f"""
+WITH {PUBLISHED_CTE} SELECT run_id, site, count(*) AS new_rows FROM published GROUP BY ALL
+"""

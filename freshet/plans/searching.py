@@ -299,3 +299,21 @@ SELECT {", ".join(ANSWER_COLUMNS)},
             listed_at DESC NULLS LAST, board_posting_id) AS INTEGER) AS newest_rank
 FROM firsts
 """
+
+
+def search_yield_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: requests sent, and how many found rows, came back empty or failed."""
+    per_request = search_yield(spark, root)
+    return per_request.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status") == "found").alias("found"),
+        F.count_if(F.col("status") == "empty").alias("empty"),
+        F.count_if(F.col("status") == "error").alias("failed"))
+
+
+SEARCH_YIELD_BY_RUN_SQL = f"""
+SELECT run_id, count(*) AS requests, count(*) FILTER (WHERE status = 'found') AS found,
+       count(*) FILTER (WHERE status = 'empty') AS empty,
+       count(*) FILTER (WHERE status = 'error') AS failed
+FROM ({SEARCH_YIELD_SQL}) GROUP BY run_id
+"""

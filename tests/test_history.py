@@ -15,6 +15,7 @@ CASES = [
     (history.top_companies_new, history.TOP_COMPANIES_NEW_SQL),
     (history.ledger_after_run, history.LEDGER_AFTER_LAST_RUN_SQL),
     (history.ledger_keys_with_first_run, history.LEDGER_KEYS_WITH_FIRST_RUN_SQL),
+    (history.new_by_run_and_site, history.NEW_BY_RUN_AND_SITE_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (searching.search_overlap, searching.SEARCH_OVERLAP_SQL),
     (searching.hits_outside_lookback, searching.HITS_OUTSIDE_LOOKBACK_SQL),
     (searching.search_to_raw_snapshot, searching.SEARCH_TO_RAW_SNAPSHOT_SQL),
+    (searching.search_yield_by_run, searching.SEARCH_YIELD_BY_RUN_SQL),
 ]
 
 
