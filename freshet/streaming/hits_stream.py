@@ -8,9 +8,15 @@ below one folder:
    partitions are overwritten, so a batch replayed after a failure lands once;
 2. re-cleans only the runs the batch touched (the landed table is read with
    partition pruning on ``run_id``) into ``cleaned/run_id=R/``;
-3. recomputes the published rows from ``cleaned/`` with the closed-form replay
-   (every URL is published by the first run whose cleaned rows carry it, unless
-   it is in the seed ledger) into ``published/``.
+3. republishes only the runs from the earliest touched run on (in run order):
+   their cleaned rows are compared with the ledger before that run (the seed
+   plus the ledger pieces of earlier runs, which cannot change) using the
+   closed-form replay (every URL is published by the first run whose cleaned
+   rows carry it), and ``published/run_id=R/`` and the ledger pieces of those
+   runs are replaced.
+
+Late rows usually belong to recent runs, so a batch costs the size of the runs
+it touches plus one anti join with the ledger's keys, not the whole history.
 
 The checkpoint records which files each batch read, so a restart neither loses
 nor repeats a file, and the state after the last batch equals the batch replay
@@ -27,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import clean, history
+from ..sources.ledger_store import LedgerStore
 from ..plans.common import HIT_COLUMNS
 
 
@@ -69,16 +76,37 @@ class HitStreamJob:
     def __init__(self, state: HitStreamState, runs: DataFrame, seed_keys: DataFrame,
                  schema: StructType):
         self.state = state
-        self.runs = runs
+        self.runs = runs.select("run_id", "started_at")
         self.seed_keys = seed_keys
         self.schema = schema
+        self.ledger = LedgerStore(state.spark, f"{state.path}/ledger")
+        self._started = False
+
+    def _start(self) -> None:
+        """Create the seed ledger and empty tables once; a restart keeps them."""
+        if self._started:
+            return
+        spark = self.state.spark
+        try:
+            spark.read.parquet(self.ledger.seed_path).limit(0).collect()
+        except Exception:
+            self.ledger.write_seed(self.seed_keys)
+            empty = spark.createDataFrame([], self.schema)
+            for path in (self.state.cleaned, self.state.published):
+                empty.write.mode("append").partitionBy("run_id").parquet(path)
+        self._started = True
 
     def _landed(self) -> DataFrame:
         spark = self.state.spark
         schema = StructType([*self.schema.fields, StructField("batch_id", LongType())])
         return spark.read.schema(schema).parquet(self.state.landed)
 
+    def _read(self, path: str) -> DataFrame:
+        return self.state.spark.read.schema(self.schema).parquet(path)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._start()
+        spark = self.state.spark
         rows = batch.select(*HIT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id", "batch_id").parquet(self.state.landed))
@@ -89,9 +117,46 @@ class HitStreamJob:
         (clean.clean_runs(landed).select(*HIT_COLUMNS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(self.state.cleaned))
-        cleaned = self.state.spark.read.schema(self.schema).parquet(self.state.cleaned)
-        published = history.new_rows(cleaned, self.runs, self.seed_keys).select(*HIT_COLUMNS)
-        published.write.mode("overwrite").parquet(self.state.published)
+        first = (self.runs.where(F.col("run_id").isin(touched))
+                 .select(F.min(history.run_order()).alias("o")).first()["o"])
+        if first is None:
+            return
+        self._republish_from(spark, first)
+
+    def _republish_from(self, spark: SparkSession, first) -> None:
+        """Recompute the published rows and ledger pieces of every run from ``first`` on.
+
+        Earlier runs are unchanged; their pieces plus the seed are the ledger the
+        later runs are compared with.
+        """
+        order = history.run_order()
+        first_lit = F.struct(F.lit(first["started_at"]).cast("timestamp_ntz").alias("started_at"),
+                             F.lit(first["run_id"]).cast("bigint").alias("run_id"))
+        later = self.runs.where(order >= first_lit)
+        earlier = self.runs.where(order < first_lit).select("run_id")
+        later_ids = [r["run_id"] for r in later.select("run_id").collect()]
+        cleaned = self._read(self.state.cleaned).where(F.col("run_id").isin(later_ids))
+        before = self.ledger.seed().unionByName(
+            self.ledger.pieces().join(earlier, "run_id", "left_semi").select("job_url"))
+        published = history.new_rows(cleaned, later, before).select(*HIT_COLUMNS)
+        fresh = {r["run_id"] for r in published.select("run_id").distinct().collect()}
+        (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.state.published))
+        for run_id in set(later_ids) - fresh:
+            self._empty(f"{self.state.published}/run_id={run_id}", self.schema, drop="run_id")
+        now = self._read(self.state.published).where(F.col("run_id").isin(later_ids))
+        entries = now.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
+        self.ledger.write_pieces(entries)
+        keyed = {r["run_id"] for r in entries.select("run_id").distinct().collect()}
+        for run_id in set(later_ids) - keyed:
+            self._empty(self.ledger.piece_path(run_id), "job_url string")
+
+    def _empty(self, path: str, schema, drop: str | None = None) -> None:
+        """Replace one partition folder with an empty one (a run that lost its rows)."""
+        empty = self.state.spark.createDataFrame([], schema)
+        if drop:
+            empty = empty.drop(drop)
+        empty.write.mode("overwrite").parquet(path)
 
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, then stop (restartable)."""
@@ -101,10 +166,10 @@ class HitStreamJob:
         query.awaitTermination()
 
     def cleaned_rows(self) -> DataFrame:
-        return self.state.spark.read.schema(self.schema).parquet(self.state.cleaned)
+        return self._read(self.state.cleaned)
 
     def published_rows(self) -> DataFrame:
-        return self.state.spark.read.schema(self.schema).parquet(self.state.published)
+        return self._read(self.state.published)
 
 
 def new_counts_by_site(published: DataFrame) -> DataFrame:

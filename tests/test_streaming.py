@@ -1,6 +1,7 @@
 """Streams over split and reordered copies of the tables, with a restart."""
 
 import csv
+import datetime as dt
 import io
 import os
 import tempfile
@@ -98,3 +99,33 @@ def test_snapshot_stream_file_by_file(spark, sf_mid, files_per_batch):
     got = Counter(tuple(r) for r in job.published_rows().collect())
     assert got == want
     assert job.unreadable_files().count() > 0
+
+
+def test_late_earlier_run_takes_over_a_url(spark, sf_small):
+    schema = Tables(spark, sf_small).hits.select(*HIT_COLUMNS).schema
+    # Two made-up runs; run 2 started first, so its copy of the URL wins once it lands.
+    runs = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 2)), (2, dt.datetime(2026, 3, 1))],
+        "run_id bigint, started_at timestamp_ntz")
+    seed = spark.createDataFrame([("https://jobs.invalid/seen",)], "job_url string")
+
+    def hit(run_id, url, pos):
+        row = {c: None for c in HIT_COLUMNS}
+        row.update(run_id=run_id, request_id=run_id * 10, title_idx=0, location_idx=0,
+                   row_pos=pos, search_title="t", search_location="l", site="indeed",
+                   job_url=url, date_posted=dt.date(2026, 3, 1),
+                   fetched_at=dt.datetime(2026, 3, 3))
+        return tuple(row[c] for c in HIT_COLUMNS)
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame([hit(1, "https://jobs.invalid/a", 0)], schema) \
+        .write.mode("append").parquet(landing)
+    state = HitStreamState(spark, tempfile.mkdtemp(prefix="hit-stream-"))
+    job = HitStreamJob(state, runs, seed, schema)
+    job.run(hits_stream(spark, landing, schema, files_per_batch=1))
+    assert [r.run_id for r in job.published_rows().collect()] == [1]
+    spark.createDataFrame([hit(2, "https://jobs.invalid/a", 0)], schema) \
+        .write.mode("append").parquet(landing)
+    job.run(hits_stream(spark, landing, schema, files_per_batch=1))
+    assert [r.run_id for r in job.published_rows().collect()] == [2]
+    assert sorted(r.run_id for r in job.ledger.pieces().collect()) == [2]
