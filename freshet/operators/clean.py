@@ -124,3 +124,25 @@ def newest(df: DataFrame, n: int, within: Sequence[str] = (RUN,), date_col: str
 
 
 PREVIEW_COLUMNS = ("site", "title", "company", "location", "job_type", "date_posted")
+
+
+def concat_results(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union-all by column name; columns a frame lacks are null.
+
+    Empty inputs contribute no rows. Columns whose types differ between frames
+    are cast to string first, so text and numbers can meet in one column.
+    """
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        raise ValueError("no results to concatenate")
+    types: dict[str, set[str]] = {}
+    for f in frames:
+        for field in f.schema.fields:
+            types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    mixed = {c for c, ts in types.items() if len(ts) > 1}
+    cast = [f.select(*[F.col(c).cast("string").alias(c) if c in mixed else F.col(c)
+                       for c in f.columns]) for f in frames]
+    out = cast[0]
+    for f in cast[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

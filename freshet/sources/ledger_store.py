@@ -111,3 +111,23 @@ class LedgerStore:
     def completed_runs(self) -> DataFrame:
         return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
                 .select("run_id").distinct())
+
+
+def read_ledger(spark: SparkSession, path: str, required: bool = True,
+                fmt: str = "parquet") -> DataFrame:
+    """The distinct non-null keys of a one-column ledger file or folder.
+
+    A missing ledger is an error when ``required`` (filtering needs one) and an
+    empty ledger otherwise (a rebuild starts from nothing). An unreadable ledger
+    is always an error.
+    """
+    reader = spark.read.schema(PIECE_SCHEMA)
+    try:
+        df = reader.parquet(path) if fmt == "parquet" else reader.option("header", True) \
+            .option("multiLine", True).option("escape", '"').csv(path)
+        df.limit(0).collect()
+    except Exception as exc:
+        if not required and "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], PIECE_SCHEMA)
+        raise
+    return df.where(F.col(KEY).isNotNull()).distinct()

@@ -156,3 +156,24 @@ def require_readable(one_file: DataFrame, require: Sequence[str] = (KEY,)) -> No
     missing = [c for c in require if c not in checks["header"]]
     if missing:
         raise ValueError(f"{checks['file_name']} has no column {', '.join(missing)}")
+
+
+def read_snapshot_file(spark: SparkSession, path: str, columns: Sequence[str] = SNAPSHOT_COLUMNS,
+                       require: Sequence[str] = ()) -> DataFrame:
+    """Read one CSV snapshot file from storage, binding columns by header name.
+
+    NA tokens become null. A missing, empty or malformed file (or one lacking a
+    ``require`` column) is an error.
+    """
+    glob = path.rstrip("/").rsplit("/", 1)[-1]
+    folder = path.rstrip("/").rsplit("/", 1)[0] if "/" in path.rstrip("/") else "."
+    one = parse(catalog_from_folder(spark, folder, glob=glob))
+    if one.limit(1).count() == 0:
+        raise FileNotFoundError(path)
+    require_readable(one, require=require)
+    return rows(one, columns=columns).select(*columns)
+
+
+def listing_view(df: DataFrame) -> DataFrame:
+    """The listing of a snapshot: location, URL, company and title, in that order."""
+    return df.select(*LISTING_COLUMNS)

@@ -77,3 +77,12 @@ def test_rank_within_spreads_a_hot_group(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         want.update({(g, r[2]): i + 1 for i, r in enumerate(members)})
     assert got == want
+
+
+def test_concat_results_binds_by_name(spark):
+    a = spark.createDataFrame([("u1", 1)], "job_url string, n int")
+    b = spark.createDataFrame([("x", "u2")], "n string, job_url string")
+    c = spark.createDataFrame([("u3", "t")], "job_url string, title string")
+    out = clean.concat_results([a, b, c]).orderBy("job_url").collect()
+    assert [(r.job_url, r.n, r.title) for r in out] == [("u1", "1", None), ("u2", "x", None),
+                                                      ("u3", None, "t")]

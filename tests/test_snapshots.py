@@ -10,7 +10,8 @@ import pytest
 from freshet.functions.columns import NA_TOKENS
 from freshet.functions.csv_text import split_records
 from freshet.plans import snapshots as S
-from freshet.sources.snapshots import LISTING_COLUMNS, SNAPSHOT_COLUMNS
+from freshet.sources.ledger_store import read_ledger
+from freshet.sources.snapshots import LISTING_COLUMNS, SNAPSHOT_COLUMNS, read_snapshot_file
 
 
 def files(root):
@@ -124,3 +125,18 @@ def test_round_trip_is_lossless(spark, sf_mid):
         f"SELECT {cols} FROM '{sf_mid}/job_postings.parquet'").fetchall())
     got = Counter(tuple(r) for r in back.collect())
     assert got == want
+
+
+def test_read_files_and_ledgers_from_storage(spark, tmp_path):
+    # Made-up snapshot files: reordered header, an NA token, a quoted newline.
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "jobs_24h_2026-01-01_00-00.csv").write_text(
+        'title,job_url\n"Data ""Lead""",u1\nN/A,"u2\nx"\n')
+    rows = read_snapshot_file(spark, str(tmp_path / "raw" / "jobs_24h_2026-01-01_00-00.csv"),
+                              columns=("job_url", "title")).collect()
+    assert sorted((r.job_url, r.title) for r in rows) == [("u1", 'Data "Lead"'), ("u2\nx", None)]
+    with pytest.raises(FileNotFoundError):
+        read_snapshot_file(spark, str(tmp_path / "raw" / "missing.csv"))
+    assert read_ledger(spark, str(tmp_path / "no-ledger"), required=False).count() == 0
+    with pytest.raises(Exception):
+        read_ledger(spark, str(tmp_path / "no-ledger"), required=True)
