@@ -83,6 +83,6 @@ def fetch_searches(requests: DataFrame, fetch: Fetch, posting_schema: StructType
 
 
 def land(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
-    """Write the fetched rows once and return the stored copy."""
-    fetched.write.mode("overwrite").parquet(path)
+    """Write the fetched rows once (``path`` must not exist) and return the stored copy."""
+    fetched.write.parquet(path)
     return spark.read.parquet(path)

@@ -245,14 +245,15 @@ def upsert_ledger_keys(spark: SparkSession, root: str) -> DataFrame:
 def compact(store: LedgerStore, target: str, rows_per_file: int = 5_000_000) -> LedgerStore:
     """Rewrite a store's seed and pieces into one keyed table at ``target``.
 
-    The new table is written completely before it is returned; the caller
-    switches readers to it, and the old pieces stay readable until then.
+    The new table is written completely (to a location that must not exist yet)
+    before it is returned; the caller switches readers to it, and the old pieces
+    stay readable until then.
     """
     entries = store.entries()
     n = entries.count()
     files = max(1, -(-n // rows_per_file))
     compacted = LedgerStore(store.spark, target)
-    entries.repartition(files, "job_url").write.mode("overwrite").parquet(f"{target}/compacted")
+    entries.repartition(files, "job_url").write.parquet(f"{target}/compacted")
     return compacted
 
 

@@ -40,10 +40,10 @@ def snapshot_file_status(spark: SparkSession, root: str) -> DataFrame:
 def quarantine(status: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write usable files' status apart from the quarantined files' names and reasons."""
     ok_path, bad_path = f"{out_dir}/usable", f"{out_dir}/quarantine"
-    status.where(F.col("status") == "ok").write.mode("overwrite").parquet(ok_path)
+    status.where(F.col("status") == "ok").write.parquet(ok_path)
     (status.where(F.col("status") != "ok")
      .select("file_id", "folder", "file_name", F.col("status").alias("reason"))
-     .write.mode("overwrite").parquet(bad_path))
+     .write.parquet(bad_path))
     return ok_path, bad_path
 
 

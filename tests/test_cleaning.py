@@ -80,6 +80,7 @@ def test_rank_within_spreads_a_hot_group(spark):
 
 
 def test_concat_results_binds_by_name(spark):
+    # Made-up URLs and titles.
     a = spark.createDataFrame([("u1", 1)], "job_url string, n int")
     b = spark.createDataFrame([("x", "u2")], "n string, job_url string")
     c = spark.createDataFrame([("u3", "t")], "job_url string, title string")
