@@ -38,24 +38,35 @@ LISTING_COLUMNS = ("location", "job_url", "company", "title")
 CATALOG_COLUMNS = ("file_id", "folder", "file_name", "modified_at", "content")
 
 
-def catalog_from_folder(spark: SparkSession, path: str, glob: str = "jobs_*.csv") -> DataFrame:
-    """A catalog of the CSV files below ``path`` (one row per file).
+def catalog_columns(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Catalog rows from a whole-file text read (``value`` plus ``_metadata``).
 
-    Uses the text source in whole-file mode and the file metadata column; the
-    folder is the file's parent directory, and ``file_id`` is a hash of its path.
+    ``folder`` labels the files (default: the name of their parent directory);
+    ``file_id`` is a hash of the file's path.
     """
-    df = (spark.read.format("text").option("wholetext", True)
-          .option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path))
     meta = F.col("_metadata")
     file_path = meta.getField("file_path")
+    label = F.lit(folder) if folder else F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1)
     return df.select(
         F.xxhash64(file_path).alias("file_id"),
-        F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1).alias("folder"),
+        label.alias("folder"),
         meta.getField("file_name").alias("file_name"),
         meta.getField("file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("value").alias("content"))
 
 
+def catalog_from_folder(spark: SparkSession, path: str, glob: str = "jobs_*.csv",
+                        folder: str | None = None) -> DataFrame:
+    """A catalog of the CSV files below ``path`` (one row per file).
+
+    Uses the text source in whole-file mode and the file metadata column.
+    Zero-byte files yield no row.
+    """
+    df = (spark.read.format("text").option("wholetext", True)
+          .option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path))
+    return catalog_columns(df, folder)
+
+
 def parse(catalog: DataFrame) -> DataFrame:
     """Add ``header`` and ``records`` (data records) and per-file checks.
 

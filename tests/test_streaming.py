@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import os
 import tempfile
+import time
 from collections import Counter
 
 import duckdb
@@ -18,7 +19,7 @@ from freshet.sources.snapshots import SNAPSHOT_COLUMNS
 from freshet.sources.tables import Tables
 from freshet.streaming.hits_stream import (HitStreamJob, HitStreamState, hits_stream,
                                            new_counts_by_site)
-from freshet.streaming.snapshot_stream import SnapshotStreamJob, catalog_stream
+from freshet.streaming.snapshot_stream import SnapshotStreamJob, catalog_stream, folder_stream
 from tests.oracle import assert_same
 
 
@@ -129,3 +130,26 @@ def test_late_earlier_run_takes_over_a_url(spark, sf_small):
     job.run(hits_stream(spark, landing, schema, files_per_batch=1))
     assert [r.run_id for r in job.published_rows().collect()] == [2]
     assert sorted(r.run_id for r in job.ledger.pieces().collect()) == [2]
+
+
+def test_watch_a_folder_of_csv_files(spark, tmp_path):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    # Made-up snapshot files arriving one after another.
+    files = [
+        ("jobs_24h_2026-01-01_00-00.csv", 'job_url,title\nu1,a\nu9,seen\n,no url\n'),
+        ("jobs_24h_2026-01-02_00-00.csv", ''),
+        ("jobs_24h_2026-01-03_00-00.csv", 'job_url,title\nu2,x,extra\n'),
+        ("jobs_168h_2026-01-04_00-00.csv", 'title,job_url\n"b\nc",u1\nd,u3\nd,u3\nNA,\n'),
+    ]
+    for name, text in files:
+        (raw / name).write_text(text)
+        time.sleep(1.1)
+    seed = spark.createDataFrame([("u9",)], "job_url string")
+    job = SnapshotStreamJob(spark, str(tmp_path / "state"), folder=None)
+    job.start_ledger(seed)
+    job.run(folder_stream(spark, str(raw)))
+    got = sorted((r.job_url or "", r.title or "") for r in job.published_rows().collect())
+    assert got == [("", ""), ("", "no url"), ("u1", "a"), ("u3", "d"), ("u3", "d")]
+    job.run(folder_stream(spark, str(raw)))
+    assert job.published_rows().count() == 5
