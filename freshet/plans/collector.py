@@ -75,8 +75,9 @@ class CollectorState:
     def read_new(self, run_id: int, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.new_path(run_id))
 
-    def read_all_new(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/new")
+    def read_all_new(self, schema) -> DataFrame:
+        """Every run's new-postings partition, with the declared column types."""
+        return self.spark.read.schema(schema).parquet(f"{self.path}/new")
 
 
 def _earlier_runs(runs: DataFrame, run_id: int) -> DataFrame:
@@ -196,7 +197,7 @@ def replay_into(state: CollectorState, t: Tables) -> DataFrame:
     state.ledger.write_seed(t.seen)
     published = history.replay(t.hits, t.runs, t.seen).select(*HIT_COLUMNS)
     published.write.mode("overwrite").partitionBy("run_id").parquet(f"{state.path}/new")
-    written = state.read_all_new().select(*HIT_COLUMNS)
+    written = state.read_all_new(t.hits.select(*HIT_COLUMNS).schema).select(*HIT_COLUMNS)
     entries = written.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
     state.ledger.write_pieces(entries)
     counts = (t.runs.select("run_id")
