@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, history, ledger, search
 from ..session import new_state_dir
+from ..sources.layout import write_partitioned
 from ..sources.ledger_store import LedgerStore
 from ..sources.tables import Tables
 from . import history as history_sql
@@ -196,7 +197,7 @@ def replay_into(state: CollectorState, t: Tables) -> DataFrame:
     require_hits_for_every_run(t)
     state.ledger.write_seed(t.seen)
     published = history.replay(t.hits, t.runs, t.seen).select(*HIT_COLUMNS)
-    published.write.mode("overwrite").partitionBy("run_id").parquet(f"{state.path}/new")
+    write_partitioned(published, f"{state.path}/new", ("run_id",), ("job_url",), dynamic=False)
     written = state.read_all_new(t.hits.select(*HIT_COLUMNS).schema).select(*HIT_COLUMNS)
     entries = written.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
     state.ledger.write_pieces(entries)

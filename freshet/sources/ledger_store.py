@@ -20,6 +20,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .layout import write_partitioned
+
 KEY = "job_url"
 PIECE_SCHEMA = "job_url string"
 ENTRY_SCHEMA = "job_url string, run_id bigint"
@@ -73,9 +75,8 @@ class LedgerStore:
 
         Only the partitions present are replaced (dynamic partition overwrite).
         """
-        (entries.select(KEY, "run_id").where(F.col(KEY).isNotNull())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.runs_path))
+        keys = entries.select(KEY, "run_id").where(F.col(KEY).isNotNull())
+        write_partitioned(keys, self.runs_path, ("run_id",), (KEY,))
 
     def mark_complete(self, run_id: int, keys: int) -> None:
         now = dt.datetime.now()

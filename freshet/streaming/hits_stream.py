@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import clean, history
+from ..sources.layout import write_partitioned
 from ..sources.ledger_store import LedgerStore
 from ..plans.common import HIT_COLUMNS
 
@@ -108,15 +109,13 @@ class HitStreamJob:
         self._start()
         spark = self.state.spark
         rows = batch.select(*HIT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "batch_id").parquet(self.state.landed))
+        write_partitioned(rows, self.state.landed, ("run_id", "batch_id"), ("job_url",))
         touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
         if not touched:
             return
         landed = self._landed().where(F.col("run_id").isin(touched)).drop("batch_id")
-        (clean.clean_runs(landed).select(*HIT_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.state.cleaned))
+        write_partitioned(clean.clean_runs(landed).select(*HIT_COLUMNS), self.state.cleaned,
+                          ("run_id",), ("job_url",))
         first = (self.runs.where(F.col("run_id").isin(touched))
                  .select(F.min(history.run_order()).alias("o")).first()["o"])
         if first is None:
@@ -140,8 +139,7 @@ class HitStreamJob:
             self.ledger.pieces().join(earlier, "run_id", "left_semi").select("job_url"))
         published = history.new_rows(cleaned, later, before).select(*HIT_COLUMNS)
         fresh = {r["run_id"] for r in published.select("run_id").distinct().collect()}
-        (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(self.state.published))
+        write_partitioned(published, self.state.published, ("run_id",), ("job_url",))
         for run_id in set(later_ids) - fresh:
             self._empty(f"{self.state.published}/run_id={run_id}", self.schema, drop="run_id")
         now = self._read(self.state.published).where(F.col("run_id").isin(later_ids))
