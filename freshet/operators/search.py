@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import clean
-from .sizing import broadcast_if_small, require_small
+from .sizing import CONFIG_MAX_ROWS, broadcast_if_small, require_small, row_count_at_most
 
 # The board that cannot serve the configured country; it is removed from the
 # site list wherever it appears (an exact, case-sensitive compare).
@@ -74,19 +74,35 @@ def filter_recent(df: DataFrame, as_of: dt.datetime | str, hours: int,
     return df.where(ts.isNull() | within_lookback(ts, as_of_literal(as_of), hours))
 
 
-def match_searches(postings: DataFrame, grid: DataFrame) -> DataFrame:
+# Salts used when the grid is too large to broadcast: each location's postings
+# are spread over this many tasks.
+MATCH_SALTS = 64
+
+
+def match_searches(postings: DataFrame, grid: DataFrame,
+                   broadcast_rows: int = CONFIG_MAX_ROWS, salts: int = MATCH_SALTS) -> DataFrame:
     """Pair every posting with every search it answers.
 
     An equi join on the location, refined by a case-insensitive containment test
-    on the title. The grid is configuration-sized and broadcast after a check;
-    null titles or locations never match.
+    on the title; null titles or locations never match. The grid is broadcast
+    when its row count is within ``broadcast_rows``. Otherwise the join is
+    salted: locations are few, so a plain shuffle on the location would send
+    each location's postings to one task; instead every posting gets one of
+    ``salts`` salts from its id and every grid row is repeated once per salt.
     """
-    g = broadcast_if_small(grid.select("title_idx", "location_idx", "search_title",
-                                       "search_location",
-                                       F.lower("search_title").alias("_needle")))
-    cond = ((postings["location"] == g["search_location"])
-            & F.contains(F.lower(postings["title"]), g["_needle"]))
-    return postings.join(g, cond, "inner").drop("_needle")
+    g = grid.select("title_idx", "location_idx", "search_title", "search_location",
+                    F.lower("search_title").alias("_needle"))
+    if row_count_at_most(g, broadcast_rows):
+        g = F.broadcast(g)
+        cond = ((postings["location"] == g["search_location"])
+                & F.contains(F.lower(postings["title"]), g["_needle"]))
+        return postings.join(g, cond, "inner").drop("_needle")
+    p = postings.withColumn("_salt", F.pmod(F.xxhash64("board_posting_id"), F.lit(salts)))
+    gs = g.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                    F.lit(salts - 1).cast("bigint"))))
+    cond = ((p["location"] == gs["search_location"]) & (p["_salt"] == gs["_salt"])
+            & F.contains(F.lower(p["title"]), gs["_needle"]))
+    return p.join(gs, cond, "inner").drop("_needle", "_salt")
 
 
 def newest_listed() -> list[Column]:

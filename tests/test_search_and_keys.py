@@ -1,6 +1,8 @@
 import pytest
 
+from freshet.operators import search
 from freshet.plans import keys, searching
+from freshet.sources.tables import Tables
 from tests.oracle import assert_same
 
 CASES = [
@@ -43,3 +45,12 @@ def test_week_cap_binds(spark, sf_mid):
 def test_filter_recent_rejects_non_positive_hours(spark, sf_small):
     with pytest.raises(ValueError):
         searching.filter_recent(spark, sf_small, hours=0)
+
+
+def test_salted_match_equals_broadcast_match(spark, sf_mid):
+    t = Tables(spark, sf_mid)
+    grid = search.search_grid(t.titles, t.locations)
+    cols = ("title_idx", "location_idx", "board_posting_id")
+    broadcast = search.match_searches(t.postings, grid).select(*cols)
+    salted = search.match_searches(t.postings, grid, broadcast_rows=0, salts=7).select(*cols)
+    assert sorted(broadcast.collect()) == sorted(salted.collect())
