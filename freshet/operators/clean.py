@@ -32,11 +32,21 @@ ARRIVAL_ORDER = ("title_idx", "location_idx", "row_pos")
 # They make the order total, so the row kept is the same on every run and
 # every task retry; exact duplicate rows tie, and either copy is the same row.
 ARRIVAL_TIEBREAK = (
-    "request_id", "board_posting_id", "fetched_at", "job_url_direct", "site", "title",
-    "company", "company_url", "location", "job_type", "date_posted", "listed_at",
-    "is_remote", "job_interval", "min_amount", "max_amount", "currency", "search_title",
+    "request_id", "board_posting_id", "fetched_at", "date_posted", "job_url_direct", "site",
+    "title", "company", "company_url", "location", "job_type", "listed_at", "is_remote",
+    "job_interval", "min_amount", "max_amount", "currency", "search_title",
     "search_location", "description", "emails",
 )
+# The leading tie-breakers, up to the posting date. Rows that tie on arrival and
+# on these have the same date, so reports that only count kept or undated rows
+# can order by these columns alone and leave the wide text columns unread.
+LIGHT_TIEBREAK = ("request_id", "board_posting_id", "fetched_at", "date_posted")
+
+
+def slim(df: DataFrame, *keep: str) -> DataFrame:
+    """Only the run, the key, the light arrival order and ``keep`` columns."""
+    cols = [RUN, KEY, *ARRIVAL_ORDER, *LIGHT_TIEBREAK, *keep]
+    return df.select(*dict.fromkeys(c for c in cols if c in df.columns))
 
 
 def _order_cols(df: DataFrame, order_by: Sequence[str | Column]) -> list[Column]:

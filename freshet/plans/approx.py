@@ -33,7 +33,8 @@ def approx_distinct_urls_by_site(spark: SparkSession, root: str) -> DataFrame:
 def approx_ledger_size(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct keys of the ledger after the whole history."""
     t = Tables(spark, root)
-    cleaned = clean.clean_runs(t.hits.join(t.runs.select("run_id"), "run_id", "left_semi"))
+    hits = clean.slim(t.hits).join(t.runs.select("run_id"), "run_id", "left_semi")
+    cleaned = clean.clean_runs(hits)
     keys = ledger.project_keys(t.seen).unionByName(ledger.project_keys(cleaned))
     return keys.agg(F.hll_sketch_estimate(F.hll_sketch_agg("job_url", HLL_LG_K))
                     .alias("approx_keys"))

@@ -122,7 +122,7 @@ def cleaning_counts(hits: DataFrame) -> DataFrame:
     (run, URL) on the map side.
     """
     rows_in = hits.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_in"))
-    firsts = (clean.keep_first(hits).groupBy("run_id")
+    firsts = (clean.keep_first(clean.slim(hits)).groupBy("run_id")
               .agg(F.count(F.lit(1)).alias("firsts"),
                    F.count_if(F.col("date_posted").isNull()).alias("undated")))
     return (rows_in.join(firsts, "run_id")
@@ -168,7 +168,7 @@ def lost_undated_urls(spark: SparkSession, root: str) -> DataFrame:
     One grouped aggregation per (run, URL); partial aggregation on the map side
     keeps a hot URL from collecting in one task.
     """
-    hits = Tables(spark, root).hits.where(F.col("job_url").isNotNull())
+    hits = clean.slim(Tables(spark, root).hits).where(F.col("job_url").isNotNull())
     first = F.min(F.struct(clean.arrival_key(hits).alias("k"),
                            F.col("date_posted").isNull().alias("undated")))
     grouped = hits.groupBy("run_id", "job_url").agg(
@@ -190,7 +190,7 @@ WHERE first_undated AND dated_copies > 0
 
 def null_url_rows_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run: rows without a URL, and whether the first of them survives cleaning."""
-    hits = Tables(spark, root).hits
+    hits = clean.slim(Tables(spark, root).hits)
     no_url = F.col("job_url").isNull()
     first_null = F.min(F.when(no_url, F.struct(clean.arrival_key(hits).alias("k"),
                                                F.col("date_posted").isNotNull().alias("dated"))))
@@ -212,6 +212,7 @@ FROM search_hits GROUP BY run_id
 def duplicate_url_report(spark: SparkSession, root: str) -> DataFrame:
     """URLs found more than once in a run: copies, searches, and who got the credit."""
     hits = Tables(spark, root).hits.where(F.col("job_url").isNotNull())
+    hits = hits.select("run_id", "job_url", *clean.ARRIVAL_ORDER)
     grouped = hits.groupBy("run_id", "job_url").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("title_idx", "location_idx").alias("searches"),

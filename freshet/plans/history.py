@@ -72,8 +72,9 @@ WHERE job_url IS NOT NULL GROUP BY job_url HAVING count(DISTINCT run_id) >= 2
 
 
 def classified_rows(spark: SparkSession, root: str) -> tuple[DataFrame, Tables]:
+    """Cleaned rows marked new or seen; only the columns the counts need are read."""
     t = Tables(spark, root)
-    cleaned = clean.clean_runs(t.hits)
+    cleaned = clean.clean_runs(clean.slim(t.hits))
     return history.classify_cleaned(cleaned, t.runs, t.seen), t
 
 
@@ -199,7 +200,7 @@ def ledger_after_run(spark: SparkSession, root: str, run_id: int | None = None)
     run = last_run_id(t.runs) if run_id is None else run_id
     through = t.runs.where(F.col("run_id") == F.lit(run)).select(
         F.struct("started_at", "run_id")).scalar()
-    return history.ledger_through(clean.clean_runs(t.hits), t.runs, t.seen, through)
+    return history.ledger_through(clean.clean_runs(clean.slim(t.hits)), t.runs, t.seen, through)
 
 
 LEDGER_AFTER_LAST_RUN_SQL = f"""
