@@ -44,8 +44,16 @@ LIGHT_TIEBREAK = ("request_id", "board_posting_id", "fetched_at", "date_posted")
 
 
 def slim(df: DataFrame, *keep: str) -> DataFrame:
-    """Only the run, the key, the light arrival order and ``keep`` columns."""
-    cols = [RUN, KEY, *ARRIVAL_ORDER, *LIGHT_TIEBREAK, *keep]
+    """Only the columns a report over the first copies needs.
+
+    Keeps the run, the key, the arrival order and ``keep``, and of the
+    tie-breakers the prefix up to the last ``keep`` column that is one (at least
+    the light ones). Rows that tie on that prefix agree on every ``keep``
+    column, so counts over ``keep`` come out as with the full order.
+    """
+    light = len(LIGHT_TIEBREAK) - 1
+    last = max([ARRIVAL_TIEBREAK.index(c) for c in keep if c in ARRIVAL_TIEBREAK] + [light])
+    cols = [RUN, KEY, *ARRIVAL_ORDER, *ARRIVAL_TIEBREAK[:last + 1], *keep]
     return df.select(*dict.fromkeys(c for c in cols if c in df.columns))
 
 

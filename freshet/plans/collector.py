@@ -95,7 +95,7 @@ def seed_history(state: CollectorState, t: Tables, before: DataFrame) -> None:
     :mod:`freshet.operators.history`), written in one job partitioned by run.
     """
     state.ledger.write_seed(t.seen)
-    hits = t.hits.join(before.select("run_id"), "run_id", "left_semi")
+    hits = clean.slim(t.hits).join(before.select("run_id"), "run_id", "left_semi")
     published = history.replay(hits, before, t.seen)
     entries = published.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
     state.ledger.write_pieces(entries)

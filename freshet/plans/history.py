@@ -32,10 +32,15 @@ published AS (
 HIT_COLUMNS_SQL = ", ".join(HIT_COLUMNS)
 
 
-def published_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every run's published rows with ``started_at`` (all hit columns)."""
+def published_rows(spark: SparkSession, root: str, *only: str) -> DataFrame:
+    """Every run's published rows with ``started_at``.
+
+    With ``only``, just the columns needed to report on those columns are read
+    (see :func:`freshet.operators.clean.slim`); otherwise all hit columns.
+    """
     t = Tables(spark, root)
-    return history.replay(t.hits, t.runs, t.seen)
+    hits = clean.slim(t.hits, *only) if only else t.hits
+    return history.replay(hits, t.runs, t.seen)
 
 
 def replay_run_history(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +53,7 @@ REPLAY_RUN_HISTORY_SQL = f"WITH {PUBLISHED_CTE} SELECT {HIT_COLUMNS_SQL} FROM pu
 
 def first_published_run(spark: SparkSession, root: str) -> DataFrame:
     """For every URL ever published: the run that published it and when."""
-    return history.first_publication(published_rows(spark, root))
+    return history.first_publication(published_rows(spark, root, "job_url"))
 
 
 FIRST_PUBLISHED_RUN_SQL = f"""
@@ -143,7 +148,7 @@ FROM summary
 
 def new_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Published rows per board over the whole history."""
-    return (published_rows(spark, root).groupBy("site")
+    return (published_rows(spark, root, "site").groupBy("site")
             .agg(F.count(F.lit(1)).alias("new_rows")))
 
 
@@ -152,7 +157,7 @@ NEW_BY_SITE_SQL = f"WITH {PUBLISHED_CTE} SELECT site, count(*) AS new_rows FROM
 
 def new_by_search(spark: SparkSession, root: str) -> DataFrame:
     """Published rows per search, credited to the first search that found the URL."""
-    return (published_rows(spark, root)
+    return (published_rows(spark, root, "search_title", "search_location")
             .groupBy("title_idx", "location_idx", "search_title", "search_location")
             .agg(F.count(F.lit(1)).alias("new_rows")))
 
@@ -166,7 +171,7 @@ FROM published GROUP BY ALL
 
 def new_by_posted_date(spark: SparkSession, root: str) -> DataFrame:
     """Published rows per posting date."""
-    return (published_rows(spark, root).groupBy("date_posted")
+    return (published_rows(spark, root, "date_posted").groupBy("date_posted")
             .agg(F.count(F.lit(1)).alias("new_rows")))
 
 
@@ -177,7 +182,7 @@ WITH {PUBLISHED_CTE} SELECT date_posted, count(*) AS new_rows FROM published GRO
 
 def top_companies_new(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` companies with the most published rows (ties by name)."""
-    counts = (published_rows(spark, root).where(F.col("company").isNotNull())
+    counts = (published_rows(spark, root, "company").where(F.col("company").isNotNull())
               .groupBy("company").agg(F.count(F.lit(1)).alias("new_rows")))
     top = counts.orderBy(F.desc("new_rows"), F.asc("company")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("new_rows"), F.asc("company")))
@@ -221,7 +226,7 @@ def ledger_keys_with_first_run(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     seed = ledger.distinct_keys(t.seen).withColumn("run_id", F.lit(None).cast("bigint"))
-    firsts = history.first_publication(history.replay(t.hits, t.runs, t.seen))
+    firsts = history.first_publication(history.replay(clean.slim(t.hits), t.runs, t.seen))
     return seed.unionByName(firsts.select("job_url", "run_id"))
 
 
@@ -235,7 +240,7 @@ SELECT job_url, run_id FROM published WHERE job_url IS NOT NULL
 
 def new_by_run_and_site(spark: SparkSession, root: str) -> DataFrame:
     """Published rows per run and board: which boards keep yielding new postings."""
-    return (published_rows(spark, root).groupBy("run_id", "site")
+    return (published_rows(spark, root, "site").groupBy("run_id", "site")
             .agg(F.count(F.lit(1)).alias("new_rows")))
 
 
