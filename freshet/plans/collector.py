@@ -106,14 +106,20 @@ def seed_history(state: CollectorState, t: Tables, before: DataFrame) -> None:
     state.ledger.mark_complete_many(counts)
 
 
+def require_hits(t: Tables, run_id: int) -> DataFrame:
+    """The run's hits; raises when there are none (the run failed to collect)."""
+    hits = t.hits.where(F.col("run_id") == F.lit(int(run_id)))
+    if hits.limit(1).count() == 0:
+        raise ValueError(f"run {run_id} has no hits")
+    return hits
+
+
 def publish(state: CollectorState, t: Tables, run_id: int) -> DataFrame:
     """Publish run ``run_id``'s never-seen rows; safe to repeat after any crash.
 
     Raises (writing nothing) when the run has no hits.
     """
-    hits = t.hits.where(F.col("run_id") == F.lit(int(run_id)))
-    if hits.limit(1).count() == 0:
-        raise ValueError(f"run {run_id} has no hits")
+    hits = require_hits(t, run_id)
     schema = t.hits.select(*HIT_COLUMNS).schema
     cleaned = clean.clean_runs(hits).select(*HIT_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
@@ -145,6 +151,7 @@ def publish_run(spark: SparkSession, root: str, run_id: int | None = None,
                 state_path: str | None = None) -> DataFrame:
     """Publish one landed run (default: the last) against the ledger of earlier runs."""
     state, t, run = prepare(spark, root, run_id, state_path)
+    require_hits(t, run)
     seed_history(state, t, _earlier_runs(t.runs, run))
     return publish(state, t, run)
 
@@ -172,6 +179,7 @@ def interrupted_run_id(runs: DataFrame) -> int:
 def advance_ledger(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """The ledger after one run: earlier ledger plus the run's new non-null keys."""
     state, t, run = prepare(spark, root, run_id, None)
+    require_hits(t, run)
     seed_history(state, t, _earlier_runs(t.runs, run))
     publish(state, t, run)
     return state.ledger.keys(before_runs=t.runs.where(

@@ -164,13 +164,14 @@ def filter_snapshot(spark: SparkSession, one_file: DataFrame, store: LedgerStore
 
 def _filter_file(spark: SparkSession, root: str, file_id: int | None, label: str) -> DataFrame:
     t = Tables(spark, root)
-    state = new_state_dir(spark, label)
-    store = LedgerStore(spark, f"{state}/ledger")
-    store.write_seed(t.seen)
+    seen = t.seen
     parsed = parsed_files(t)
     one = snap.latest(parsed, snap.RAW_FOLDER) if file_id is None else snap.named(parsed, file_id)
     snap.require_readable(one)
     chosen = one.select("file_id").first()["file_id"]
+    state = new_state_dir(spark, label)
+    store = LedgerStore(spark, f"{state}/ledger")
+    store.write_seed(seen)
     published, _ = filter_snapshot(spark, one, store, f"{state}/output/{chosen}", chosen)
     return published
 

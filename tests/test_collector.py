@@ -90,3 +90,10 @@ def test_daily_and_weekly_runs(spark, sf_mid, hours):
     keys = {r.job_url for r in snapshots.rebuilt_keys(Tables(spark, sf_mid)).collect()}
     want = [r for r in spark_rows(snap)[1] if r[6] is None or r[6] not in keys]
     assert sorted(spark_rows(got)[1], key=repr) == sorted(want, key=repr)
+
+
+def test_run_without_hits_writes_nothing(spark, sf_small, tmp_path):
+    state_dir = tmp_path / "state"
+    with pytest.raises(ValueError):
+        collector.publish_run(spark, sf_small, run_id=987654321, state_path=str(state_dir))
+    assert not state_dir.exists() or not any(state_dir.iterdir())
