@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import clean, ledger
+from .sizing import RUNS_MAX_ROWS, broadcast_if_small
 
 KEY = "job_url"
 RUN = "run_id"
@@ -33,11 +34,14 @@ def run_order() -> F.Column:
 def with_run_time(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach ``started_at``; rows of runs that are not in ``runs`` are dropped.
 
-    ``runs`` has one row per run, far fewer than hits; Spark broadcasts it when
-    its size estimate is under the broadcast threshold and sort-merges otherwise.
+    One run can hold a large share of the rows, so a shuffle on ``run_id`` would
+    send it to one task. ``runs`` has one small row per run and is broadcast
+    after a row-count check; beyond the bound, adaptive execution splits skewed
+    partitions of the shuffled join.
     """
     cols = [c for c in df.columns if c != "started_at"]
-    return df.select(*cols).join(runs.select(RUN, "started_at"), on=RUN, how="inner")
+    times = broadcast_if_small(runs.select(RUN, "started_at"), RUNS_MAX_ROWS)
+    return df.select(*cols).join(times, on=RUN, how="inner")
 
 
 def classify_cleaned(cleaned: DataFrame, runs: DataFrame, seed_keys: DataFrame,

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # Upper bound on rows of a configuration table that may be broadcast.
 CONFIG_MAX_ROWS = 100_000
+# Upper bound on rows of the runs table (run id and start time, about 16 bytes a
+# row) that may be broadcast to the hits.
+RUNS_MAX_ROWS = 5_000_000
 
 
 def row_count_at_most(df: DataFrame, bound: int) -> bool:

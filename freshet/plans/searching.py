@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import new_snapshot_name, raw_snapshot_name, search_phrase
 from ..operators import search
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import RUNS_MAX_ROWS, broadcast_if_small
 from ..sources.tables import Tables
 from .common import HIT_COLUMNS, POSTING_COLUMNS
 
@@ -233,7 +233,7 @@ GROUP BY ALL
 def hits_outside_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Per run: hits listed outside the lookback the run asked for."""
     t = Tables(spark, root)
-    runs = t.runs.select("run_id", "started_at", "hours_old")
+    runs = broadcast_if_small(t.runs.select("run_id", "started_at", "hours_old"), RUNS_MAX_ROWS)
     joined = t.hits.select("run_id", "listed_at").join(runs, "run_id")
     ts = F.col("listed_at")
     inside = search.within_lookback(ts, F.col("started_at"), F.col("hours_old"))
