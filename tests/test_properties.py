@@ -1,14 +1,16 @@
 """Properties of the replay, checked against a run-by-run replay in plain Python."""
 
 import contextlib
+import csv
 import datetime as dt
 import io
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from freshet.functions.csv_text import split_records
 from freshet.operators import clean, history
-from freshet.plans import cleaning
+from freshet.plans import cleaning, snapshots
 from freshet.plans import history as history_jobs
 
 SCHEMA = ("run_id bigint, title_idx int, location_idx int, row_pos int, request_id bigint, "
@@ -94,3 +96,23 @@ def test_keep_first_limits_before_the_shuffle(spark, sf_mid):
     assert first_limit != -1
     # Two limits: the partial one below the exchange and the final one above it.
     assert plan.count("WindowGroupLimit") >= 2
+
+
+# Made-up field text, including quotes, commas, newlines, backslashes and spaces.
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"\\\n\r\tNA-é🙂')), max_size=12)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=3, max_size=3), min_size=1, max_size=6))
+def test_tokenizer_recovers_quoted_fields(records):
+    out = io.StringIO()
+    writer = csv.writer(out, quoting=csv.QUOTE_ALL, lineterminator="\n")
+    writer.writerow(["a", "b", "c"])
+    writer.writerows(records)
+    assert split_records(out.getvalue()) == [["a", "b", "c"], *records]
+
+
+def test_rebuilding_twice_changes_nothing(spark, sf_mid):
+    first = sorted(r.job_url for r in snapshots.rebuild_seen_ledger(spark, sf_mid).collect())
+    second = sorted(r.job_url for r in snapshots.rebuild_seen_ledger(spark, sf_mid).collect())
+    assert first == second and len(first) == len(set(first))
