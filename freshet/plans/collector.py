@@ -81,7 +81,7 @@ class CollectorState:
         return self.spark.read.schema(schema).parquet(f"{self.path}/new")
 
 
-def _earlier_runs(runs: DataFrame, run_id: int) -> DataFrame:
+def earlier_runs(runs: DataFrame, run_id: int) -> DataFrame:
     """Runs strictly before ``run_id`` in run order (started_at, then run_id)."""
     me = runs.where(F.col("run_id") == F.lit(int(run_id))).select(
         F.struct("started_at", "run_id")).scalar()
@@ -124,7 +124,7 @@ def publish(state: CollectorState, t: Tables, run_id: int) -> DataFrame:
     cleaned = clean.clean_runs(hits).select(*HIT_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
     raw = state.read_raw(run_id, schema)
-    before = _earlier_runs(t.runs, run_id)
+    before = earlier_runs(t.runs, run_id)
     new = ledger.filter_unseen(raw, state.ledger.keys(before_runs=before))
     new.write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.read_new(run_id, schema)
@@ -152,7 +152,7 @@ def publish_run(spark: SparkSession, root: str, run_id: int | None = None,
     """Publish one landed run (default: the last) against the ledger of earlier runs."""
     state, t, run = prepare(spark, root, run_id, state_path)
     require_hits(t, run)
-    seed_history(state, t, _earlier_runs(t.runs, run))
+    seed_history(state, t, earlier_runs(t.runs, run))
     return publish(state, t, run)
 
 
@@ -180,7 +180,7 @@ def advance_ledger(spark: SparkSession, root: str, run_id: int | None = None) ->
     """The ledger after one run: earlier ledger plus the run's new non-null keys."""
     state, t, run = prepare(spark, root, run_id, None)
     require_hits(t, run)
-    seed_history(state, t, _earlier_runs(t.runs, run))
+    seed_history(state, t, earlier_runs(t.runs, run))
     publish(state, t, run)
     return state.ledger.keys(before_runs=t.runs.where(
         history.run_order() <= t.runs.where(F.col("run_id") == F.lit(run))

@@ -59,7 +59,7 @@ def test_resume_after_partial_writes(spark, sf_mid, stop_after):
     unbroken = spark_rows(collector.publish_run(spark, sf_mid, run_id=run,
                                                 state_path=unbroken_dir))[1]
     state = collector.CollectorState(spark, tempfile.mkdtemp(prefix="stopped-"))
-    collector.seed_history(state, t, collector._earlier_runs(t.runs, run))
+    collector.seed_history(state, t, collector.earlier_runs(t.runs, run))
     hits = t.hits.where(F.col("run_id") == run).select(*collector.HIT_COLUMNS)
     # The stopped attempt: its writes are made up from the run's own hits.
     if stop_after in ("raw", "new", "piece"):
