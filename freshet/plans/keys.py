@@ -85,3 +85,26 @@ SELECT lower(regexp_replace(job_url, '^\s+|\s+$', '', 'g')) AS norm_url,
 FROM search_hits WHERE job_url IS NOT NULL
 GROUP BY 1 HAVING count(DISTINCT job_url) >= 2
 """
+
+
+def posting_url_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Board postings returned under more than one exact URL.
+
+    The same board posting can come back with tracking parameters, another case
+    or trailing spaces; each such URL is a separate ledger key, so the posting
+    can be published more than once. One row per (site, board_posting_id) with
+    two or more distinct non-null URLs: how many URLs, and how many hits.
+    """
+    hits = (Tables(spark, root).hits.where(F.col("job_url").isNotNull()
+                                           & F.col("board_posting_id").isNotNull())
+            .select("site", "board_posting_id", "job_url"))
+    return (hits.groupBy("site", "board_posting_id")
+            .agg(F.count_distinct("job_url").alias("urls"), F.count(F.lit(1)).alias("hits"))
+            .where(F.col("urls") >= 2))
+
+
+POSTING_URL_VARIANTS_SQL = """
+SELECT site, board_posting_id, count(DISTINCT job_url) AS urls, count(*) AS hits
+FROM search_hits WHERE job_url IS NOT NULL AND board_posting_id IS NOT NULL
+GROUP BY site, board_posting_id HAVING count(DISTINCT job_url) >= 2
+"""

@@ -12,6 +12,7 @@ CASES = [
     (keys.load_seen_ledger, keys.LOAD_SEEN_LEDGER_SQL),
     (keys.orphan_ledger_keys, keys.ORPHAN_LEDGER_KEYS_SQL),
     (keys.url_variant_groups, keys.URL_VARIANT_GROUPS_SQL),
+    (keys.posting_url_variants, keys.POSTING_URL_VARIANTS_SQL),
     (searching.search_grid, searching.SEARCH_GRID_SQL),
     (searching.search_postings, searching.SEARCH_POSTINGS_SQL),
     (searching.cap_per_search, searching.CAP_PER_SEARCH_SQL),
