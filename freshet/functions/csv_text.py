@@ -24,10 +24,12 @@ def split_records(text: str | None) -> list[list[str]] | None:
     """The non-blank records of one CSV text; the first is the header.
 
     Repeated header names get a ``.1``, ``.2`` ... suffix so that every column
-    keeps its own name.
+    keeps its own name. A leading byte-order mark is dropped.
     """
     if text is None:
         return None
+    # A byte-order mark at the start belongs to the encoding, not to the first name.
+    text = text.removeprefix("\ufeff")
     records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
     if records:
         seen: dict[str, int] = {}

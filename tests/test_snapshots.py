@@ -117,6 +117,12 @@ def test_split_records_keeps_text():
                                    ["multi\nline", "NA", ""]]
 
 
+def test_byte_order_mark_and_crlf():
+    # Made-up file text saved with a byte-order mark and Windows line ends.
+    text = '\ufeffjob_url,title\r\nu1,"a\r\nb"\r\n'
+    assert split_records(text) == [["job_url", "title"], ["u1", "a\r\nb"]]
+
+
 def test_round_trip_is_lossless(spark, sf_mid):
     back = S.snapshot_csv_round_trip(spark, sf_mid)
     con = duckdb.connect()
