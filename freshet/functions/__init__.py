@@ -1,0 +1 @@
+"""Column expressions and the CSV tokenizer used by the jobs."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: cleaning, search, ledger, history, ranking."""

@@ -1,0 +1 @@
+"""Structured Streaming forms of the collector: landed hits and snapshot folders."""
