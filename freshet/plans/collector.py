@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, history, ledger, search
 from ..session import new_state_dir
-from ..sources.layout import write_partitioned
+from ..sources.layout import exists, write_partitioned
 from ..sources.ledger_store import LedgerStore
 from ..sources.tables import Tables
 from . import history as history_sql
@@ -54,20 +54,13 @@ class CollectorState:
     def new_path(self, run_id: int) -> str:
         return f"{self.path}/new/run_id={int(run_id)}"
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-
     def inspect(self, run_id: int) -> RunState:
         """Detect what an earlier attempt of the run left behind."""
         complete = (self.ledger.completed_runs()
                     .where(F.col("run_id") == F.lit(int(run_id))).limit(1).count() > 0)
-        return RunState(raw=self._exists(self.raw_path(run_id)),
-                        new=self._exists(self.new_path(run_id)),
-                        piece=self._exists(self.ledger.piece_path(run_id)),
+        return RunState(raw=exists(self.spark, self.raw_path(run_id)),
+                        new=exists(self.spark, self.new_path(run_id)),
+                        piece=exists(self.spark, self.ledger.piece_path(run_id)),
                         complete=complete)
 
     def read_raw(self, run_id: int, schema) -> DataFrame:

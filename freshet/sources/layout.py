@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -28,3 +29,22 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str],
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def exists(spark, path: str) -> bool:
+    """Whether a Parquet dataset exists at ``path``.
+
+    Only a missing path counts as absent; a folder without data files counts as
+    present, and any other read error (a corrupt file, say) is raised rather than
+    taken for absence, so state is never rebuilt over data that failed to read.
+    """
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text:
+            return False
+        if "UNABLE_TO_INFER_SCHEMA" in text:
+            return True
+        raise

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import clean, history
-from ..sources.layout import write_partitioned
+from ..sources.layout import exists, write_partitioned
 from ..sources.ledger_store import LedgerStore
 from ..plans.common import HIT_COLUMNS
 
@@ -88,9 +88,7 @@ class HitStreamJob:
         if self._started:
             return
         spark = self.state.spark
-        try:
-            spark.read.parquet(self.ledger.seed_path).limit(0).collect()
-        except Exception:
+        if not exists(spark, self.ledger.seed_path):
             self.ledger.write_seed(self.seed_keys)
             empty = spark.createDataFrame([], self.schema)
             for path in (self.state.cleaned, self.state.published):
