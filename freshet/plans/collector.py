@@ -118,7 +118,7 @@ def publish(state: CollectorState, t: Tables, run_id: int) -> DataFrame:
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
     raw = state.read_raw(run_id, schema)
     before = earlier_runs(t.runs, run_id)
-    new = ledger.filter_unseen(raw, state.ledger.keys(before_runs=before))
+    new = ledger.filter_unseen(raw, state.ledger.keys(before_runs=before, distinct=False))
     new.write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.read_new(run_id, schema)
     state.ledger.write_piece(run_id, published)
@@ -293,7 +293,7 @@ def collector_run(spark: SparkSession, root: str, hours: int,
     cleaned = search.clean_answers(hits).select(*searching.ANSWER_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
     raw = state.spark.read.parquet(state.raw_path(run_id))
-    new = ledger.filter_unseen(raw, state.ledger.keys())
+    new = ledger.filter_unseen(raw, state.ledger.keys(distinct=False))
     new.write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.spark.read.parquet(state.new_path(run_id))
     state.ledger.write_piece(run_id, published)

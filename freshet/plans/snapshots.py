@@ -153,7 +153,7 @@ def filter_snapshot(spark: SparkSession, one_file: DataFrame, store: LedgerStore
     between the two writes never marks unpublished rows as seen.
     """
     batch = snap.rows(one_file).select(*snap.SNAPSHOT_COLUMNS)
-    new = ledger.filter_unseen(batch, store.keys())
+    new = ledger.filter_unseen(batch, store.keys(distinct=False))
     write_csv(new, out_path)
     published = read_csv(spark, out_path, SNAPSHOT_SCHEMA)
     store.write_piece(batch_id, published)

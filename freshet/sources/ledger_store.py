@@ -102,12 +102,18 @@ class LedgerStore:
         seed = self.seed().withColumn("run_id", F.lit(None).cast("bigint"))
         return seed.unionByName(self.pieces())
 
-    def keys(self, before_runs: DataFrame | None = None) -> DataFrame:
-        """Distinct keys; with ``before_runs``, only the seed and those runs' pieces."""
+    def keys(self, before_runs: DataFrame | None = None, distinct: bool = True) -> DataFrame:
+        """The ledger's keys; with ``before_runs``, only the seed and those runs' pieces.
+
+        Pieces hold only keys that were new to the ledger, so the union rarely
+        repeats a key. Comparisons (anti joins) pass ``distinct=False`` and skip
+        the extra shuffle of the whole ledger that de-duplication would cost.
+        """
         pieces = self.pieces()
         if before_runs is not None:
             pieces = pieces.join(before_runs.select("run_id"), "run_id", "left_semi")
-        return self.seed().unionByName(pieces.select(KEY)).distinct()
+        keys = self.seed().unionByName(pieces.select(KEY))
+        return keys.distinct() if distinct else keys
 
     def completed_runs(self) -> DataFrame:
         return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
