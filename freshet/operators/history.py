@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import clean, ledger
+from .ranking import running_total
 from .sizing import RUNS_MAX_ROWS, broadcast_if_small
 
 KEY = "job_url"
@@ -84,8 +85,8 @@ def run_summary(classified: DataFrame, runs: DataFrame, seed_keys: DataFrame,
 
     Columns: run_id, started_at, ledger_before, total_rows, already_seen,
     new_rows, keys_added, ledger_after. Ledger sizes count distinct keys; the
-    other counts are rows. The running total is a window over the per-run
-    summary, which has one row per run.
+    other counts are rows. The keys added before each run are a running total
+    in run order (:func:`freshet.operators.ranking.running_total`).
     """
     per_run = classified.groupBy(RUN).agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -100,10 +101,11 @@ def run_summary(classified: DataFrame, runs: DataFrame, seed_keys: DataFrame,
                       F.coalesce("total_rows", zero).alias("total_rows"),
                       F.coalesce("new_rows", zero).alias("new_rows"),
                       F.coalesce("keys_added", zero).alias("keys_added")))
-    before = Window.orderBy("started_at", RUN).rowsBetween(Window.unboundedPreceding, -1)
-    ledger_before = (seed_size + F.coalesce(F.sum("keys_added").over(before), zero)).cast("bigint")
-    return (joined
-            .withColumn("ledger_before", ledger_before)
+    earlier = running_total(joined, [F.col("started_at").asc(), F.col(RUN).asc()],
+                            "keys_added", "_earlier_keys")
+    ledger_before = (seed_size + F.col("_earlier_keys")).cast("bigint")
+    return (earlier
+            .withColumn("ledger_before", ledger_before).drop("_earlier_keys")
             .withColumn("already_seen", F.col("total_rows") - F.col("new_rows"))
             .withColumn("ledger_after", F.col("ledger_before") + F.col("keys_added")))
 

@@ -45,3 +45,33 @@ def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], rank_
     rank = F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1
     return (joined.withColumn(rank_col, rank.cast("int"))
             .drop("_slice", "_pos", "_offset", "_first_pos"))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``out`` = sum of ``value`` over all rows before each row in ``order``.
+
+    Same slicing as :func:`rank_within`: range-partition and checkpoint, a running
+    sum within each slice, and per-slice offsets. Only the slice totals, one
+    number per partition, come back to the driver to be added up in order.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = (ordered.withColumn("_slice", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    totals = {r["_slice"]: r["_t"] or 0 for r in
+              tagged.groupBy("_slice").agg(F.sum(value).alias("_t")).collect()}
+    offsets, running = [], 0
+    for s in range(max(totals, default=-1) + 1):
+        offsets.append(running)
+        running += totals.get(s, 0)
+    offset = (F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_slice") + 1)
+              if offsets else F.lit(0))
+    within = Window.partitionBy("_slice").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(value).over(within), F.lit(0))
+    return (tagged.withColumn(out, (offset + local).cast("bigint"))
+            .drop("_slice", "_pos"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.operators import clean
-from freshet.operators.ranking import rank_within
+from freshet.operators.ranking import rank_within, running_total
 from freshet.plans import cleaning
 from tests.oracle import assert_same
 
@@ -87,3 +87,15 @@ def test_concat_results_binds_by_name(spark):
     out = clean.concat_results([a, b, c]).orderBy("job_url").collect()
     assert [(r.job_url, r.n, r.title) for r in out] == [("u1", "1", None), ("u2", "x", None),
                                                       ("u3", None, "t")]
+
+
+def test_running_total_over_slices(spark):
+    rows = [(i, (i * 37) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = {r.k: r.before for r in running_total(df, [F.col("k").asc()], "v", "before",
+                                                 partitions=6).collect()}
+    acc, want = 0, {}
+    for k, v in rows:
+        want[k] = acc
+        acc += v
+    assert got == want
