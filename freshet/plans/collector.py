@@ -245,19 +245,19 @@ def upsert_ledger_keys(spark: SparkSession, root: str) -> DataFrame:
     return state.ledger.entries()
 
 
-def compact(store: LedgerStore, target: str, rows_per_file: int = 5_000_000) -> LedgerStore:
-    """Rewrite a store's seed and pieces into one keyed table at ``target``.
+def compact(store: LedgerStore, target: str, rows_per_file: int = 5_000_000) -> str:
+    """Rewrite a store's seed and pieces into one ``(job_url, run_id)`` table.
 
-    The new table is written completely (to a location that must not exist yet)
-    before it is returned; the caller switches readers to it, and the old pieces
-    stay readable until then.
+    The table is written completely below ``target`` (which must not exist yet)
+    and its path is returned; the caller switches readers to it, and the old
+    pieces stay readable until then.
     """
     entries = store.entries()
     n = entries.count()
     files = max(1, -(-n // rows_per_file))
-    compacted = LedgerStore(store.spark, target)
-    entries.repartition(files, "job_url").write.parquet(f"{target}/compacted")
-    return compacted
+    path = f"{target}/compacted"
+    entries.repartition(files, "job_url").write.parquet(path)
+    return path
 
 
 def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -265,13 +265,12 @@ def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     state = CollectorState(spark, new_state_dir(spark, "compaction"))
     replay_into(state, t)
-    target = f"{state.path}/ledger-compacted"
-    compact(state.ledger, target)
+    table = compact(state.ledger, f"{state.path}/ledger-compacted")
     current = f"{state.path}/CURRENT"
-    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(table,)], "path string").coalesce(1).write.mode("overwrite").text(
         current)
     switched = spark.read.text(current).first()["value"]
-    return spark.read.schema("job_url string, run_id bigint").parquet(f"{switched}/compacted")
+    return spark.read.schema("job_url string, run_id bigint").parquet(switched)
 
 
 def collector_run(spark: SparkSession, root: str, hours: int,
@@ -281,14 +280,16 @@ def collector_run(spark: SparkSession, root: str, hours: int,
 
     Order of writes: the rebuilt ledger, the raw snapshot, the new-postings
     snapshot (also when empty), then the run's ledger piece. Raises, writing
-    nothing, when no search matches.
+    nothing, when no search matches. The report holds DataFrames: each search's
+    hits and status, the cleaning counts, and the ten newest rows.
     """
     t = Tables(spark, root)
-    state = CollectorState(spark, state_path or new_state_dir(spark, f"run-{hours}h"))
     run_id = int(as_of.strftime("%Y%m%d%H%M"))
-    hits = search.answer_searches(t.postings, searching.grid(t), t.sites, as_of, hours, cap)
+    grid = searching.grid(t)
+    hits = search.answer_searches(t.postings, grid, t.sites, as_of, hours, cap)
     if hits.limit(1).count() == 0:
         raise ValueError("no search matched any posting")
+    state = CollectorState(spark, state_path or new_state_dir(spark, f"run-{hours}h"))
     state.ledger.write_seed(snapshots.rebuilt_keys(t))
     cleaned = search.clean_answers(hits).select(*searching.ANSWER_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
@@ -297,10 +298,37 @@ def collector_run(spark: SparkSession, root: str, hours: int,
     new.write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.spark.read.parquet(state.new_path(run_id))
     state.ledger.write_piece(run_id, published)
-    report = {"run_id": run_id, "state": state.path}
+    report = {"run_id": run_id, "state": state.path,
+              "searches": search_outcomes(grid, hits),
+              "cleaning": answer_cleaning_counts(hits, raw),
+              "preview": search.rank_snapshot(raw).where(F.col("newest_rank") <= 10)}
     return published.select(*searching.ANSWER_COLUMNS), report
 
 
+def search_outcomes(grid: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per configured search: rows it returned and 'found' or 'empty'."""
+    counts = hits.groupBy("title_idx", "location_idx").agg(F.count(F.lit(1)).alias("hits"))
+    found = F.coalesce(F.col("hits"), F.lit(0).cast("bigint"))
+    return (grid.select("title_idx", "location_idx", "search_title", "search_location")
+            .join(counts, ["title_idx", "location_idx"], "left")
+            .select("title_idx", "location_idx", "search_title", "search_location",
+                    found.alias("hits"),
+                    F.when(found > 0, "found").otherwise("empty").alias("status")))
+
+
+def answer_cleaning_counts(hits: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Rows in, duplicate URLs removed, undated first copies removed, rows kept.
+
+    Distinct URLs count all null URLs as one value, as keep-first groups them.
+    """
+    kept = cleaned.agg(F.count(F.lit(1))).scalar()
+    firsts = (F.count_distinct("job_url")
+              + F.coalesce(F.max(F.col("job_url").isNull().cast("int")), F.lit(0)))
+    counts = hits.agg(F.count(F.lit(1)).alias("rows_in"), firsts.alias("firsts"))
+    return counts.select("rows_in", (F.col("rows_in") - F.col("firsts")).alias("duplicates"),
+                         (F.col("firsts") - kept).alias("undated"), kept.alias("kept"))
+
+
 def run_last_day(spark: SparkSession, root: str) -> DataFrame:
     """The daily collector run: searches over the last 24 hours of landed postings."""
     return collector_run(spark, root, 24)[0]

@@ -97,3 +97,15 @@ def test_run_without_hits_writes_nothing(spark, sf_small, tmp_path):
     with pytest.raises(ValueError):
         collector.publish_run(spark, sf_small, run_id=987654321, state_path=str(state_dir))
     assert not state_dir.exists() or not any(state_dir.iterdir())
+
+
+def test_run_reports(spark, sf_mid):
+    got, report = collector.collector_run(spark, sf_mid, 168)
+    counts = report["cleaning"].first()
+    assert counts.rows_in == counts.duplicates + counts.undated + counts.kept
+    assert counts.kept == spark.read.parquet(report["state"] + "/raw").count()
+    searches = report["searches"].collect()
+    assert len(searches) == 36 and {r.status for r in searches} <= {"found", "empty"}
+    assert sum(r.hits for r in searches) == counts.rows_in
+    ranks = [r.newest_rank for r in report["preview"].collect()]
+    assert sorted(ranks) == list(range(1, min(10, counts.kept) + 1))
