@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import clean
-from .sizing import CONFIG_MAX_ROWS, broadcast_if_small, require_small, row_count_at_most
+from .sizing import CONFIG_MAX_ROWS, broadcast_if_small, row_count_at_most
 
 # The board that cannot serve the configured country; it is removed from the
 # site list wherever it appears (an exact, case-sensitive compare).
@@ -25,14 +25,19 @@ DEFAULT_EXCLUDED_SITES = ("glassdoor",)
 def search_grid(titles: DataFrame, locations: DataFrame) -> DataFrame:
     """Every title x location request, title first, with both ordinals.
 
-    The grid is the product of two configuration lists by definition; both are
-    checked to be configuration-sized before the product is formed, and the
-    location list is broadcast to the title rows.
+    The grid is by definition the product of two configuration lists. Both are
+    checked to be configuration-sized; the location list is then attached to
+    every title row as one array (a scalar subquery) and exploded, so no join of
+    two tables is formed.
     """
-    t = titles.select("title_idx", "search_title")
-    loc = require_small(locations.select("location_idx", "search_location"), "search_locations")
-    require_small(t, "search_titles")
-    grid = t.crossJoin(loc)
+    for df, what in ((titles, "search_titles"), (locations, "search_locations")):
+        if not row_count_at_most(df, CONFIG_MAX_ROWS):
+            raise ValueError(f"{what} has more than {CONFIG_MAX_ROWS} rows; "
+                             "it must be a small configuration")
+    loc_list = locations.select(F.collect_list(
+        F.struct("location_idx", "search_location")).alias("locations")).scalar()
+    grid = (titles.select("title_idx", "search_title", F.explode(loc_list).alias("_loc"))
+            .select("title_idx", "search_title", "_loc.location_idx", "_loc.search_location"))
     pos = F.row_number().over(Window.orderBy("title_idx", "location_idx")) - 1
     return grid.withColumn("grid_pos", pos.cast("int"))
 

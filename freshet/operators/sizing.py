@@ -2,8 +2,9 @@
 
 Configuration tables (titles, locations, boards) are small by nature but are
 still read from storage. Before such a side is broadcast, its row count is
-checked against a bound; beyond the bound the hint is dropped and Spark falls
-back to a shuffled join, or, where only a small side makes sense, the job stops.
+checked against a bound; beyond the bound the hint is dropped and the caller
+falls back to a shuffled (or salted) join, or stops where only a small side
+makes sense.
 """
 
 from __future__ import annotations
@@ -26,10 +27,3 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
 def broadcast_if_small(df: DataFrame, bound: int = CONFIG_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is within ``bound``, else ``df``."""
     return F.broadcast(df) if row_count_at_most(df, bound) else df
-
-
-def require_small(df: DataFrame, what: str, bound: int = CONFIG_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df``, or stop when it holds more than ``bound`` rows."""
-    if not row_count_at_most(df, bound):
-        raise ValueError(f"{what} has more than {bound} rows; it must be a small configuration")
-    return F.broadcast(df)
