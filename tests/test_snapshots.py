@@ -123,12 +123,14 @@ def test_byte_order_mark_and_crlf():
     assert split_records(text) == [["job_url", "title"], ["u1", "a\r\nb"]]
 
 
-def test_round_trip_is_lossless(spark, sf_mid):
-    back = S.snapshot_csv_round_trip(spark, sf_mid)
+@pytest.mark.parametrize("scale", ["sf_mid", "odd_root"])
+def test_round_trip_is_lossless(spark, request, scale):
+    where = request.getfixturevalue(scale)
+    back = S.snapshot_csv_round_trip(spark, where)
     con = duckdb.connect()
     cols = ", ".join(S.ROUND_TRIP_COLUMNS)
     want = Counter(tuple(None if v == "" else v for v in r) for r in con.execute(
-        f"SELECT {cols} FROM '{sf_mid}/job_postings.parquet'").fetchall())
+        f"SELECT {cols} FROM '{where}/job_postings.parquet'").fetchall())
     got = Counter(tuple(r) for r in back.collect())
     assert got == want
 
