@@ -16,15 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshet.llm.storage import stored, table
+from freshet.llm.storage import hash_filter, passes, stored, table
 from freshet.llm.text import ALPHANUMERIC, LOWER, joined, slices, span_hashes, text_of, whole_windows, window_hashes, words
 
 #: Words in a window, and in the shingles that windows are looked up by.
 WINDOW_WORDS, SHINGLE_WORDS = 10, 3
 
-#: Bits of the filter that tasks hold documents' shingles against; its size is fixed.
-FILTER_BITS = 1 << 24
-
 
 def item_shingles(items: DataFrame, window: int, shingle: int) -> DataFrame:
     """Each window of each item with each of its shingles: item_id, window, n_words, at, shingle, size."""
@@ -51,12 +48,8 @@ def item_shingles(items: DataFrame, window: int, shingle: int) -> DataFrame:
 
 
 def shingle_filter(shingles: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """A bit for each hashed shingle, in a filter of fixed size, and the sizes of shingles."""
-    slot = F.shiftrightunsigned("shingle", 40)
-    bits = shingles.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(shiftrightunsigned(shingle, 40) % 64))")).alias("bits"), F.collect_set("size").alias("sizes")).collect()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[[x["word"] for x in bits]] = [x["bits"] for x in bits]
-    return np.unpackbits(out.view(np.uint8), bitorder="little"), sorted({n for x in bits for n in x["sizes"]})
+    """The filter of hashed shingles, and their sizes in words."""
+    return hash_filter(shingles, "shingle"), sorted(x["size"] for x in shingles.select("size").distinct().collect())
 
 
 def _matches(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray, sizes: list[int]):
@@ -65,7 +58,7 @@ def _matches(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray, sizes: lis
     hashes, found = span_hashes(data, starts, ends), []
     for size in sizes:
         shingles = window_hashes(hashes, size)
-        at = np.flatnonzero(bits[shingles >> np.uint64(40)])
+        at = np.flatnonzero(passes(bits, shingles))
         at = at[np.isin(at, whole_windows(first, size))]
         found.append((size, at, shingles[at].view(np.int64)))
     return starts, ends, first, found

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.components import components
-from freshet.llm.storage import stored, table
+from freshet.llm.storage import hash_filter, passes, stored, table
 from freshet.llm.text import LOWER, NOT_SPACE, mix, slices, span_hashes, window_hashes, words
 
 #: Percent of the union that the intersection of linked sets has at least, and words in a shingle.
@@ -102,7 +102,7 @@ def described_sets(docs: DataFrame, frequencies: np.ndarray, size: int, percent:
 
 
 def boundary(sets: DataFrame, percent: int) -> int:
-    """The largest size of small sets: the one of BOUNDARIES with the least rows to send and sets to compare."""
+    """The largest size of small sets, by the sets of all documents: the one of BOUNDARIES with the least rows to send and sets to compare."""
     classes = F.coalesce(*(F.when(F.col("n") <= x, x) for x in BOUNDARIES[1:]), F.lit(1 << 62))
     rare = F.size("rare")
     costs = sets.groupBy(classes.alias("class")).agg(F.sum(rare * (rare - 1) / 2).alias("pairs"), F.sum(rare - 1 + F.col("load")).alias("singles")).collect()
@@ -174,10 +174,10 @@ def similarity_groups(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
     sets = stored(described_sets(docs, shingle_frequencies(docs, size), size, percent).withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
     same = ["n", "print_a", "print_b"]
     distinct = stored(sets.where("n > 0").groupBy(*same).agg(F.min("row").alias("id"), F.min("doc_id").alias("least_doc")), "distinct-sets")
-    chosen = sets.join(distinct.select("id"), F.col("row") == F.col("id"), "left_semi").withColumnRenamed("row", "id")
-    found = stored(lists(chosen, boundary(chosen, percent), percent), "shingle-lists")
+    chosen = sets.withColumnRenamed("row", "id").join(distinct.select("id"), "id", "left_semi")
+    found = stored(lists(chosen, boundary(sets, percent), percent), "shingle-lists")
 
-    members = chosen.join(found.select("id").distinct(), "id", "left_semi").select("id", "text_key", "parity")
+    members = stored(sets.select(F.col("row").alias("id"), "text_key", "parity").join(found.select("id").distinct(), "id", "left_semi"), "listed-sets")
     full = stored(_full_sets(docs, members, size), "full-sets")
     near = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
     stars = found.where(near).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
@@ -211,15 +211,19 @@ def first_of_groups(docs: DataFrame, percent: int = LEAST_PERCENT, size: int = S
 
 def _full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """All shingles of the chosen sets: id, shingles."""
+    wanted = hash_filter(members, "text_key")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                sets = [x.view(np.int64) for x in shingle_sets(batch.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(members.select("id", "text_key"), "text_key")
-    return texts.dropDuplicates(["id"]).select("id", "text").mapInArrow(expand, "id long, shingles array<long>")
+            keys, first = np.unique(batch.column("text_key").to_numpy(), return_index=True)
+            first = np.sort(first[passes(wanted, keys)])
+            if len(first):
+                chosen = batch.take(pa.array(first))
+                sets = [x.view(np.int64) for x in shingle_sets(chosen.column("text"), size)]
+                yield pa.RecordBatch.from_arrays([chosen.column("text_key"), pa.array(sets, pa.list_(pa.int64()))], ["text_key", "shingles"])
+
+    sets = docs.select("text", F.xxhash64("text").alias("text_key")).mapInArrow(expand, "text_key long, shingles array<long>")
+    return sets.join(members.select("id", "text_key"), "text_key").dropDuplicates(["id"]).select("id", "shingles")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +32,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once even where `use` refers to it in inner functions."""
     return F.transform(F.array(value), lambda x: use(x))[0]
+
+
+#: Bits of a filter of hashes that tasks hold their rows against before a shuffle; its size is fixed.
+FILTER_BITS = 24
+
+
+def hash_filter(df: DataFrame, column: str) -> np.ndarray:
+    """A bit for the upper FILTER_BITS of each 64-bit hash in a column; rows without theirs can't match."""
+    slots = df.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("slot"))
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
+    out = np.zeros((1 << FILTER_BITS) // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return np.unpackbits(out.view(np.uint8), bitorder="little")
+
+
+def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the column that the filter was made of."""
+    return bits[hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)].view(bool)
