@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     Every round writes its links to shared storage, so that a lost executor costs one round. The
     number of rounds grows with the logarithm of the longest path.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     before = None
     while True:
         links = stored(_star(_star(links, True).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), False), "links")

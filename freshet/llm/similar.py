@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.components import components
 from freshet.llm.storage import hash_filter, passes, stored, table
-from freshet.llm.text import LOWER, NOT_SPACE, mix, slices, span_hashes, window_hashes, words
+from freshet.llm.text import LOWER, NOT_SPACE, mix, slices, span_hashes, whole_windows, window_hashes, words
 
 #: Percent of the union that the intersection of linked sets has at least, and words in a shingle.
 LEAST_PERCENT, SHINGLE_WORDS = 85, 4
@@ -51,19 +51,16 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """In how many documents the shingles of each bucket occur, over all documents."""
+    """How often the shingles of each bucket occur in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
-            held: list[np.ndarray] = []
-            for shingles in shingle_sets(batch.column("text"), size):
-                held.append(shingles >> np.uint64(64 - BUCKET_BITS))
-                if len(held) == 1000:
-                    total += np.bincount(np.concatenate(held).view(np.int64), minlength=len(total))
-                    held = []
-            if held:
-                total += np.bincount(np.concatenate(held).view(np.int64), minlength=len(total))
+            for _, data, offsets in slices(batch.column("text")):
+                data = LOWER[data]
+                starts, ends, first = words(data, offsets, NOT_SPACE)
+                shingles = window_hashes(span_hashes(data, starts, ends), size)[whole_windows(first, size)]
+                total += np.bincount((shingles >> np.uint64(64 - BUCKET_BITS)).view(np.int64), minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["bucket", "n"])
 
@@ -124,8 +121,35 @@ def lists(sets: DataFrame, small: int, percent: int) -> DataFrame:
     return entries.withColumns({"members": F.count("*").over(whole), "hub": F.min(F.struct("id", "n")).over(whole)}).where("members > 1")
 
 
-def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def _parity(bits: bytes, width: int) -> int:
+    """Parity bits folded to a smaller number of places."""
+    value, size = int.from_bytes(bits, "little"), len(bits)
+    while size > width:
+        size //= 2
+        value = value >> 8 * size ^ value & (1 << 8 * size) - 1
+    return value
+
+
+def _likely(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose parity bits allow a link: they never differ in more places than the sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, chosen = (batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()).tolist(), []
+            for total, a, b in zip(n, batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist(), strict=True):
+                width = min(len(a), len(b))
+                chosen.append((100 + percent) * (_parity(a, width) ^ _parity(b, width)).bit_count() <= (100 - percent) * total)
+            yield batch.select(["a", "b"]).filter(pa.array(chosen, pa.bool_()))
+
+    a, b = (members.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar, by their exact intersection."""
+    pairs = stored(pairs, "pairs")
+    full = _full_sets(docs, members.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi"), size)
+    full = stored(full, "full-sets")
     a, b = (full.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
@@ -177,18 +201,18 @@ def similarity_groups(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
     chosen = sets.withColumnRenamed("row", "id").join(distinct.select("id"), "id", "left_semi")
     found = stored(lists(chosen, boundary(sets, percent), percent), "shingle-lists")
 
-    members = stored(sets.select(F.col("row").alias("id"), "text_key", "parity").join(found.select("id").distinct(), "id", "left_semi"), "listed-sets")
-    full = stored(_full_sets(docs, members, size), "full-sets")
+    members = stored(sets.select(F.col("row").alias("id"), "n", "text_key", "parity").join(found.select("id").distinct(), "id", "left_semi"), "listed-sets")
     near = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
     stars = found.where(near).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
-    links = stored(_linked(stars, full, percent), "star-links")
+    links = stored(_linked(_likely(stars, members, percent), docs, members, size, percent), "star-links")
 
-    own = found.join(components(links), F.col("id") == F.col("node"), "left").select("key", "id", "n", "members", F.coalesce("component", "id").alias("component"))
+    # A list of two is done with its first pair.
+    own = found.where("members > 2").join(components(links), F.col("id") == F.col("node"), "left").select("key", "id", "n", "members", F.coalesce("component", "id").alias("component"))
     # Near copies share many shingles: of the lists with the same members, one is compared.
     apart = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
     apart = apart.where("low != high").groupBy("low", "high", "n", "who").agg(F.min("key").alias("key")).select("key")
     rest = _open_pairs(own.join(apart, "key", "left_semi").join(members.select("id", "parity"), "id"), percent)
-    whole = components(links.union(_linked(rest, full, percent)))
+    whole = components(links.union(_linked(rest, docs, members, size, percent)))
 
     grouped = distinct.join(whole, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
     least = grouped.groupBy("group").agg(F.min("least_doc").alias("component_id"))
