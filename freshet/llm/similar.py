@@ -33,6 +33,9 @@ BUCKET_BITS = 18
 #: Largest sizes of small sets that are weighed against each other.
 BOUNDARIES = (0, 8, 16, 32, 64, 128, 256)
 
+#: Places of the parity bits by shingle, at least; with more of them, fewer sets are compared in vain.
+PARITY_PLACES = 4
+
 #: Members of a list that are compared in one task; longer lists are dealt out in pairs of parts.
 LIST_PART = 2048
 
@@ -87,7 +90,7 @@ def described_sets(docs: DataFrame, frequencies: np.ndarray, size: int, percent:
                 n = len(shingles)
                 counts = frequencies[(shingles >> np.uint64(64 - BUCKET_BITS)).view(np.int64)]
                 rare = np.lexsort((shingles, counts))[: n - (percent * n + 99) // 100 + 2]
-                places = 1 << max(10, (2 * n - 1).bit_length()) if n else 1024
+                places = 1 << max(10, (PARITY_PLACES * n).bit_length())
                 parity = np.packbits(np.bincount((shingles & np.uint64(places - 1)).view(np.int64), minlength=places) & 1, bitorder="little")
                 prints = [int(f(h).view(np.int64)) if n else 0 for f, h in ((np.sum, mix(shingles)), (np.bitwise_xor.reduce, mix(~shingles)))]
                 rows.append((n, *prints, shingles[rare].view(np.int64), float(np.maximum(0, counts[rare[:-1]] - usual).sum()), parity.tobytes()))
@@ -165,7 +168,7 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
         folded: dict[int, np.ndarray] = {}
         for width in sorted({len(x) for x in bits}):
             rows = [np.frombuffer(x, np.uint64) for x in bits]
-            folded[width] = np.array([np.bitwise_xor.reduce(x.reshape(-1, width // 8)) if len(x) * 8 >= width * 8 else np.zeros(width // 8, np.uint64) for x in rows])
+            folded[width] = np.array([np.bitwise_xor.reduce(x.reshape(-1, width // 8)) if len(x) * 8 >= width else np.zeros(width // 8, np.uint64) for x in rows])
         widths = np.array([len(x) for x in bits])
         for i in range(len(ids)):
             rest = np.flatnonzero((own != own[i]) & (ids > ids[i]) & ((side != side[i]) | (side == 2)))
