@@ -6,9 +6,9 @@ common meet; large sets, which have too many pairs, meet in the inverted lists o
 The boundary is where the estimated cost of both is least. Sets of all documents with the same
 shingles are joined once, as one set.
 
-Links are found in two steps, so that groups of near copies never turn into all their pairs: first
-every set is compared with one other set of each list it is in; then, only sets of a list that are
-still in different components are.
+Links are found in steps, so that groups of near copies don't turn into all their pairs: first every
+set is compared with one other set of each list it is in, then with the likeliest one of each other
+component, and at last with all sets of its lists that are still in other components.
 """
 
 from __future__ import annotations
@@ -158,8 +158,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, pe
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of a list that lie in different components and whose parity bits allow a link."""
+def _open_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs of sets of a list that lie in different components and whose parity bits allow a link.
+
+    With `closest`, each set is paired only with the likeliest one of each other component.
+    """
 
     def compare(held: pa.Table) -> pa.RecordBatch:
         ids, n, own, side = (held[x].to_numpy() for x in ("id", "n", "component", "side"))
@@ -176,7 +179,11 @@ def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
             for width in np.unique(np.minimum(widths[rest], widths[i])):
                 these = rest[np.minimum(widths[rest], widths[i]) == width]
                 differ = np.bitwise_count(folded[width][these] ^ folded[width][i]).sum(axis=1, dtype=np.int64)
-                out += [(int(ids[i]), int(x)) for x in ids[these[(100 + percent) * differ <= (100 - percent) * (n[these] + n[i])]]]
+                likely = np.flatnonzero((100 + percent) * differ <= (100 - percent) * (n[these] + n[i]))
+                if closest:
+                    likely = likely[np.argsort(differ[likely], kind="stable")]
+                    likely = likely[np.unique(own[these[likely]], return_index=True)[1]]
+                out += [(int(ids[i]), int(x)) for x in ids[these[likely]]]
         return pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.int64())], ["a", "b"])
 
     def each(key: tuple, held: pa.Table) -> pa.Table:
@@ -209,13 +216,16 @@ def similarity_groups(docs: DataFrame, percent: int = LEAST_PERCENT, size: int =
     stars = found.where(near).select(F.col("hub.id").alias("a"), F.col("id").alias("b")).where("a != b").distinct()
     links = stored(_linked(_likely(stars, members, percent), docs, members, size, percent), "star-links")
 
-    # A list of two is done with its first pair.
-    own = found.where("members > 2").join(components(links), F.col("id") == F.col("node"), "left").select("key", "id", "n", "members", F.coalesce("component", "id").alias("component"))
-    # Near copies share many shingles: of the lists with the same members, one is compared.
-    apart = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
-    apart = apart.where("low != high").groupBy("low", "high", "n", "who").agg(F.min("key").alias("key")).select("key")
-    rest = _open_pairs(own.join(apart, "key", "left_semi").join(members.select("id", "parity"), "id"), percent)
-    whole = components(links.union(_linked(rest, docs, members, size, percent)))
+    # The likeliest pairs join most components that belong together; what is still apart is compared in full.
+    for closest in (True, False):
+        # A list of two is done with its first pair.
+        own = found.where("members > 2").join(components(links), F.col("id") == F.col("node"), "left").select("key", "id", "n", "members", F.coalesce("component", "id").alias("component"))
+        # Near copies share many shingles: of the lists with the same members, one is compared.
+        apart = own.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+        apart = apart.where("low != high").groupBy("low", "high", "n", "who").agg(F.min("key").alias("key")).select("key")
+        rest = _open_pairs(own.join(apart, "key", "left_semi").join(members.select("id", "parity"), "id"), percent, closest)
+        links = stored(links.union(_linked(rest, docs, members, size, percent)), "links")
+    whole = components(links)
 
     grouped = distinct.join(whole, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
     least = grouped.groupBy("group").agg(F.min("least_doc").alias("component_id"))
