@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ def split_records(text: str | None) -> list[list[str]] | None:
     """
     if text is None:
         return None
+    # A field may be as long as its file; the tokenizer's own limit is one of the worker process.
+    csv.field_size_limit(sys.maxsize)
     # A byte-order mark at the start belongs to the encoding, not to the first name.
     text = text.removeprefix("\ufeff")
     records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]

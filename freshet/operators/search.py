@@ -25,21 +25,18 @@ DEFAULT_EXCLUDED_SITES = ("glassdoor",)
 def search_grid(titles: DataFrame, locations: DataFrame) -> DataFrame:
     """Every title x location request, title first, with both ordinals.
 
-    The grid is by definition the product of two configuration lists. Both are
-    checked to be configuration-sized; the location list is then attached to
-    every title row as one array (a scalar subquery) and exploded, so no join of
-    two tables is formed.
+    The grid is by definition the product of two configuration lists. Each list is
+    numbered on its own, and a request's position follows from the two numbers. The
+    location list is attached to every title row as one array (a scalar subquery) and
+    exploded, so no join of two tables is formed.
     """
-    for df, what in ((titles, "search_titles"), (locations, "search_locations")):
-        if not row_count_at_most(df, CONFIG_MAX_ROWS):
-            raise ValueError(f"{what} has more than {CONFIG_MAX_ROWS} rows; "
-                             "it must be a small configuration")
-    loc_list = locations.select(F.collect_list(
-        F.struct("location_idx", "search_location")).alias("locations")).scalar()
-    grid = (titles.select("title_idx", "search_title", F.explode(loc_list).alias("_loc"))
-            .select("title_idx", "search_title", "_loc.location_idx", "_loc.search_location"))
-    pos = F.row_number().over(Window.orderBy("title_idx", "location_idx")) - 1
-    return grid.withColumn("grid_pos", pos.cast("int"))
+    loc_list = locations.select(F.sort_array(F.collect_list(
+        F.struct("location_idx", "search_location"))).alias("locations")).scalar()
+    numbered = titles.withColumn("_title", F.row_number().over(Window.orderBy("title_idx")) - 1)
+    grid = numbered.select("title_idx", "search_title", "_title", F.size(loc_list).alias("_n"),
+                           F.posexplode(loc_list).alias("_pos", "_loc"))
+    return grid.select("title_idx", "search_title", "_loc.location_idx", "_loc.search_location",
+                       (F.col("_title") * F.col("_n") + F.col("_pos")).cast("int").alias("grid_pos"))
 
 
 def kept_sites(sites: DataFrame, exclude: Sequence[str] = DEFAULT_EXCLUDED_SITES) -> DataFrame:

@@ -1,15 +1,13 @@
 """Session settings and the shared state folder.
 
 Jobs that persist state (snapshots, ledger pieces, stream checkpoints) write below
-the folder named by ``spark.checkpoint.dir``. On a cluster that setting points at
-shared storage; only when it is unset (a local session, a test) do we pick a fresh
-local folder and register it, so that ``DataFrame.checkpoint()`` works as well.
+the folder named by ``spark.checkpoint.dir``, which on a cluster points at shared
+storage. Without it they stop: a folder that only one machine sees would lose state.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,17 +45,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for state and checkpoints, from the session.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    neither is set is a fresh local folder created and registered.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder) and registers it
+    with the context, so that ``DataFrame.checkpoint()`` works as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="freshet-state-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

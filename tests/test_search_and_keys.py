@@ -55,3 +55,11 @@ def test_salted_match_equals_broadcast_match(spark, sf_mid):
     broadcast = search.match_searches(t.postings, grid).select(*cols)
     salted = search.match_searches(t.postings, grid, broadcast_rows=0, salts=7).select(*cols)
     assert sorted(broadcast.collect()) == sorted(salted.collect())
+
+
+def test_grid_positions_of_long_lists(spark):
+    titles = spark.range(150_000).selectExpr("int(id) as title_idx", "'t' as search_title")
+    locations = spark.createDataFrame([(2, "b"), (1, "a")], "location_idx int, search_location string")
+    grid = search.search_grid(titles, locations).where("title_idx in (0, 149999)")
+    assert sorted(tuple(r) for r in grid.select("grid_pos", "title_idx", "location_idx").collect()) == [
+        (0, 0, 1), (1, 0, 2), (299_998, 149_999, 1), (299_999, 149_999, 2)]

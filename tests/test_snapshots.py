@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from freshet.functions.csv_text import csv_records
 from freshet.functions.columns import NA_TOKENS
 from freshet.functions.csv_text import split_records
 from freshet.plans import snapshots as S
@@ -148,3 +149,9 @@ def test_read_files_and_ledgers_from_storage(spark, tmp_path):
     assert read_ledger(spark, str(tmp_path / "no-ledger"), required=False).count() == 0
     with pytest.raises(Exception):
         read_ledger(spark, str(tmp_path / "no-ledger"), required=True)
+
+
+def test_a_field_of_any_length_comes_through(spark):
+    long = "x" * 200_000
+    row = spark.createDataFrame([(f'job_url,description\nu,"{long}"\n',)], "content string")
+    assert row.select(csv_records("content").alias("r")).first()["r"][1] == ["u", long]
