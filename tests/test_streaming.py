@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.functions.columns import NA_TOKENS
-from freshet.plans import cleaning, history
+from freshet.plans import cleaning, history, streams
 from freshet.plans.common import HIT_COLUMNS
 from freshet.sources.snapshots import SNAPSHOT_COLUMNS
 from freshet.sources.tables import Tables
@@ -153,3 +153,17 @@ def test_watch_a_folder_of_csv_files(spark, tmp_path):
     assert got == [("", ""), ("", "no url"), ("u1", "a"), ("u3", "d"), ("u3", "d")]
     job.run(folder_stream(spark, str(raw)))
     assert job.published_rows().count() == 5
+
+
+def test_a_table_of_several_files_streams_like_one(spark, sf_small, tmp_path):
+    hits = spark.read.parquet(f"{sf_small}/search_hits.parquet")
+    hits.repartition(3).write.parquet(f"{tmp_path}/three/search_hits.parquet")
+    counts = []
+    for root in (f"{tmp_path}/three/search_hits.parquet", f"{sf_small}/search_hits.parquet"):
+        stream = hits_stream(spark, streams.table_files(*root.removesuffix(".parquet").rsplit("/", 1)), hits.schema)
+        out = f"{tmp_path}/{len(counts)}"
+        query = (stream.writeStream.option("checkpointLocation", f"{out}-state")
+                 .trigger(availableNow=True).start(out, format="parquet"))
+        query.awaitTermination()
+        counts.append(spark.read.parquet(out).count())
+    assert counts == [hits.count()] * 2
