@@ -7,13 +7,13 @@ The boundary is where the estimated cost of both is least. Sets of all documents
 shingles are joined once, as one set.
 
 Links are found in steps, so that groups of near copies don't turn into all their pairs: first every
-set is compared with one other set of each list it is in, then with the likeliest one of each other
-component, and at last with all sets of its lists that are still in other components.
+set is compared with one other set of each list it is in, then along the likeliest pairs that would
+join the components of a list, and at last with all sets of its lists that are still in other components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ PARITY_PLACES = 4
 #: Members of a list that are compared in one task; longer lists are dealt out in pairs of parts.
 LIST_PART = 2048
 
+#: Of a member of a list and others: those that may be linked with it, and the share in which they differ.
+Likely = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 SETS = "doc_id long, text_key long, n long, print_a long, print_b long, rare array<long>, load double, parity binary"
 
 
@@ -158,33 +161,59 @@ def _linked(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int, pe
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def _all_pairs(size: int, likely: Likely) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of members that may be linked."""
+    found = [likely(i, np.arange(i + 1, size))[0] for i in range(size)]
+    return np.repeat(np.arange(size), [len(x) for x in found]), np.concatenate(found)
+
+
+def _forest(own: np.ndarray, likely: Likely) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a minimum spanning forest over the components `own`, grown member by member."""
+    share, via, left = np.full(len(own), np.inf), np.full(len(own), -1), np.ones(len(own), bool)
+    pairs = []
+    while left.any():
+        rest = np.flatnonzero(left)
+        i = int(rest[np.argmin(share[rest])])
+        if via[i] >= 0:
+            pairs.append((via[i], i))
+        left[i] = False
+        # The other members of its component come along without a pair.
+        along = own == own[i]
+        share[along], via[along] = -1, -1
+        near, differ = likely(i, np.flatnonzero(left))
+        closer = differ < share[near]
+        share[near[closer]], via[near[closer]] = differ[closer], i
+    first, second = np.array(pairs, np.int64).reshape(-1, 2).T
+    return first, second
+
+
 def _open_pairs(members: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs of sets of a list that lie in different components and whose parity bits allow a link.
 
-    With `closest`, each set is paired only with the likeliest one of each other component.
+    With `closest`, only the likeliest pairs that would join all those components: a minimum
+    spanning forest of each list, which has fewer pairs than the list has members.
     """
 
     def compare(held: pa.Table) -> pa.RecordBatch:
         ids, n, own, side = (held[x].to_numpy() for x in ("id", "n", "component", "side"))
-        bits = held["parity"].to_pylist()
-        out: list[tuple[int, int]] = []
-        folded: dict[int, np.ndarray] = {}
-        for width in sorted({len(x) for x in bits}):
-            rows = [np.frombuffer(x, np.uint64) for x in bits]
-            folded[width] = np.array([np.bitwise_xor.reduce(x.reshape(-1, width // 8)) if len(x) * 8 >= width else np.zeros(width // 8, np.uint64) for x in rows])
-        widths = np.array([len(x) for x in bits])
-        for i in range(len(ids)):
-            rest = np.flatnonzero((own != own[i]) & (ids > ids[i]) & ((side != side[i]) | (side == 2)))
+        rows = [np.frombuffer(x, np.uint64) for x in held["parity"].to_pylist()]
+        widths = np.array([len(x) for x in rows])
+        folded = {w: np.array([np.bitwise_xor.reduce(x.reshape(-1, w)) if len(x) >= w else np.zeros(w, np.uint64) for x in rows]) for w in np.unique(widths).tolist()}
+
+        def likely(i: int, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Members of `rest` that may be linked with member i, and the share in which they differ."""
+            rest = rest[(own[rest] != own[i]) & ((side[rest] != side[i]) | (side[rest] == 2))]
             rest = rest[100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i])]
-            for width in np.unique(np.minimum(widths[rest], widths[i])):
-                these = rest[np.minimum(widths[rest], widths[i]) == width]
-                differ = np.bitwise_count(folded[width][these] ^ folded[width][i]).sum(axis=1, dtype=np.int64)
-                likely = np.flatnonzero((100 + percent) * differ <= (100 - percent) * (n[these] + n[i]))
-                if closest:
-                    likely = likely[np.argsort(differ[likely], kind="stable")]
-                    likely = likely[np.unique(own[these[likely]], return_index=True)[1]]
-                out += [(int(ids[i]), int(x)) for x in ids[these[likely]]]
-        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in out], pa.int64()), pa.array([x[1] for x in out], pa.int64())], ["a", "b"])
+            differ, common = np.empty(len(rest), np.int64), np.minimum(widths[rest], widths[i])
+            for width in np.unique(common).tolist():
+                these = common == width
+                differ[these] = np.bitwise_count(folded[width][rest[these]] ^ folded[width][i]).sum(axis=1, dtype=np.int64)
+            total = n[rest] + n[i]
+            kept = (100 + percent) * differ <= (100 - percent) * total
+            return rest[kept], differ[kept] / total[kept]
+
+        first, second = _forest(own, likely) if closest else _all_pairs(len(ids), likely)
+        return pa.RecordBatch.from_arrays([pa.array(f(ids[first], ids[second]), pa.int64()) for f in (np.minimum, np.maximum)], ["a", "b"])
 
     def each(key: tuple, held: pa.Table) -> pa.Table:
         return pa.Table.from_batches([compare(held)])
