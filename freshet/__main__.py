@@ -1,9 +1,13 @@
-"""Command line: run any job against a folder of collector tables.
+r"""Command line: run any job against a folder of collector tables.
 
     python -m freshet list
     python -m freshet run run_last_day --tables /data/collector --show 20
     python -m freshet run publish_run --tables /data/collector --out /data/out/new --format csv
 
+    python -m freshet run run_last_day --tables /data/collector \
+        --set as_of=2026-04-28 --set state_path=/data/state/daily
+
+``--set`` gives a parameter of the job: its time, run, file or lasting state folder.
 ``run`` calls the job with the tables folder, then shows the first rows or writes
 the whole result (Parquet or headered CSV) to a path that must not exist yet.
 State and checkpoints go below ``spark.checkpoint.dir`` (``--state`` sets it).
@@ -12,8 +16,10 @@ State and checkpoints go below ``spark.checkpoint.dir`` (``--state`` sets it).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +47,22 @@ def jobs() -> dict:
     return found
 
 
+def settings(job: Callable, given: list[str]) -> dict:
+    """Parameters of a job from ``name=value`` texts, read as the job declares them."""
+    declared = list(inspect.signature(job).parameters.values())[2:]
+    kinds = {p.name: str(p.annotation) for p in declared}
+    found = {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in kinds:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}; it has {sorted(kinds)}")
+        if "datetime" in kinds[name]:
+            found[name] = dt.datetime.fromisoformat(value)
+        else:
+            found[name] = int(value) if "int" in kinds[name] else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="freshet", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -49,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding the collector tables")
     run.add_argument("--state", help="shared folder for state and checkpoints")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="a parameter of the job; may be repeated")
     run.add_argument("--master", default="local[*]")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     run.add_argument("--out", help="write the whole result here instead of showing it")
@@ -63,9 +87,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m freshet list'")
+    try:
+        given = settings(available[args.job], args.set)
+    except ValueError as exc:
+        parser.error(str(exc))
     extra = {"spark.checkpoint.dir": args.state} if args.state else {}
     spark = session.build_session(args.master, extra=extra)
-    result = available[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables, **given)
     if args.out:
         write_snapshot(result, args.out, args.format)
     else:

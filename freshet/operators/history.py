@@ -15,7 +15,7 @@ the size of a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from . import clean, ledger
@@ -32,6 +32,12 @@ def run_order() -> F.Column:
     return F.struct(*[F.col(c) for c in RUN_ORDER_COLS])
 
 
+def order_value(order: Row) -> F.Column:
+    """A run order that was read back, as a value to compare with."""
+    return F.struct(F.lit(order["started_at"]).cast("timestamp_ntz").alias("started_at"),
+                    F.lit(order["run_id"]).cast("bigint").alias("run_id"))
+
+
 def with_run_time(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach ``started_at``; rows of runs that are not in ``runs`` are dropped.
 

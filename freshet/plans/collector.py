@@ -67,11 +67,12 @@ class CollectorState:
         return self.spark.read.schema(schema).parquet(self.raw_path(run_id))
 
     def read_new(self, run_id: int, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.new_path(run_id))
+        """One run's new-postings partition; a run that published nothing may lack a folder."""
+        return self.read_all_new(schema).where(F.col("run_id") == F.lit(int(run_id)))
 
     def read_all_new(self, schema) -> DataFrame:
         """Every run's new-postings partition, with the declared column types."""
-        return self.spark.read.schema(schema).parquet(f"{self.path}/new")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/new").select(*schema.names)
 
 
 def earlier_runs(runs: DataFrame, run_id: int) -> DataFrame:
@@ -82,21 +83,25 @@ def earlier_runs(runs: DataFrame, run_id: int) -> DataFrame:
 
 
 def seed_history(state: CollectorState, t: Tables, before: DataFrame) -> None:
-    """Write the seed ledger and the pieces of the given earlier runs.
+    """Bring the ledger up to the given earlier runs, reading only the hits of runs it lacks.
 
-    The pieces come from the closed-form replay (see
-    :mod:`freshet.operators.history`), written in one job partitioned by run.
+    Their pieces come from the closed-form replay (see :mod:`freshet.operators.history`)
+    against the pieces of the runs before them, written in one job partitioned by run.
+    Where a run landed late, the pieces of the runs after it are worked out again.
     """
-    state.ledger.write_seed(t.seen)
-    hits = clean.slim(t.hits).join(before.select("run_id"), "run_id", "left_semi")
-    published = history.replay(hits, before, t.seen)
-    entries = published.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
-    state.ledger.write_pieces(entries)
-    counts = (before.select("run_id")
-              .join(entries.groupBy("run_id").agg(F.count(F.lit(1)).alias("keys")),
-                    "run_id", "left")
-              .select("run_id", F.coalesce("keys", F.lit(0)).alias("keys")))
-    state.ledger.mark_complete_many(counts)
+    store = state.ledger
+    if not exists(state.spark, store.seed_path):
+        store.write_seed(t.seen)
+    missing = before.join(store.known_runs(), "run_id", "left_anti")
+    first = missing.agg(F.min(history.run_order()).alias("first")).first()["first"]
+    if first is None:
+        return
+    start = history.order_value(first)
+    runs = before.where(history.run_order() >= start)
+    known = store.keys(before_runs=t.runs.where(history.run_order() < start), distinct=False)
+    hits = clean.slim(t.hits).join(runs.select("run_id"), "run_id", "left_semi")
+    store.write_pieces(history.replay(hits, runs, known), runs)
+    store.mark_written(runs, published=False)
 
 
 def require_hits(t: Tables, run_id: int) -> DataFrame:
@@ -107,19 +112,19 @@ def require_hits(t: Tables, run_id: int) -> DataFrame:
     return hits
 
 
-def publish(state: CollectorState, t: Tables, run_id: int) -> DataFrame:
+def publish(state: CollectorState, t: Tables, run_id: int, needs_hits: bool = True) -> DataFrame:
     """Publish run ``run_id``'s never-seen rows; safe to repeat after any crash.
 
-    Raises (writing nothing) when the run has no hits.
+    With ``needs_hits``, raises (writing nothing) when the run has no hits.
     """
-    hits = require_hits(t, run_id)
+    hits = require_hits(t, run_id) if needs_hits else t.hits.where(F.col("run_id") == run_id)
     schema = t.hits.select(*HIT_COLUMNS).schema
     cleaned = clean.clean_runs(hits).select(*HIT_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
     raw = state.read_raw(run_id, schema)
     before = earlier_runs(t.runs, run_id)
     new = ledger.filter_unseen(raw, state.ledger.keys(before_runs=before, distinct=False))
-    new.write.mode("overwrite").parquet(state.new_path(run_id))
+    new.drop("run_id").write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.read_new(run_id, schema)
     state.ledger.write_piece(run_id, published)
     return published
@@ -142,7 +147,10 @@ WHERE run_id = (SELECT run_id FROM search_runs ORDER BY started_at DESC, run_id
 
 def publish_run(spark: SparkSession, root: str, run_id: int | None = None,
                 state_path: str | None = None) -> DataFrame:
-    """Publish one landed run (default: the last) against the ledger of earlier runs."""
+    """Publish one landed run (default: the last) against the ledger of earlier runs.
+
+    With a ``state_path`` that earlier runs used, only runs the ledger lacks are read.
+    """
     state, t, run = prepare(spark, root, run_id, state_path)
     require_hits(t, run)
     seed_history(state, t, earlier_runs(t.runs, run))
@@ -170,11 +178,10 @@ def interrupted_run_id(runs: DataFrame) -> int:
 
 
 def advance_ledger(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
-    """The ledger after one run: earlier ledger plus the run's new non-null keys."""
+    """The ledger after one run: earlier ledger plus the run's new non-null keys, if any."""
     state, t, run = prepare(spark, root, run_id, None)
-    require_hits(t, run)
     seed_history(state, t, earlier_runs(t.runs, run))
-    publish(state, t, run)
+    publish(state, t, run, needs_hits=False)
     return state.ledger.keys(before_runs=t.runs.where(
         history.run_order() <= t.runs.where(F.col("run_id") == F.lit(run))
         .select(F.struct("started_at", "run_id")).scalar()))
@@ -195,25 +202,23 @@ def replay_into(state: CollectorState, t: Tables) -> DataFrame:
     Each run gets its new-postings partition and its ledger piece; the results
     equal publishing the runs one at a time in run order.
     """
-    require_hits_for_every_run(t)
     state.ledger.write_seed(t.seen)
     published = history.replay(t.hits, t.runs, t.seen).select(*HIT_COLUMNS)
     write_partitioned(published, f"{state.path}/new", ("run_id",), ("job_url",), dynamic=False)
     written = state.read_all_new(t.hits.select(*HIT_COLUMNS).schema).select(*HIT_COLUMNS)
-    entries = written.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
-    state.ledger.write_pieces(entries)
-    counts = (t.runs.select("run_id")
-              .join(entries.groupBy("run_id").agg(F.count(F.lit(1)).alias("keys")),
-                    "run_id", "left")
-              .select("run_id", F.coalesce("keys", F.lit(0)).alias("keys")))
-    state.ledger.mark_complete_many(counts)
+    state.ledger.write_pieces(written, t.runs)
+    state.ledger.mark_written(t.runs, published=True)
     return written
 
 
 def replay_run_history(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every landed run in order, writing each run's new rows and ledger piece."""
-    state = CollectorState(spark, new_state_dir(spark, "replay"))
-    return replay_into(state, Tables(spark, root))
+    """Replay every landed run in order, writing each run's new rows and ledger piece.
+
+    Raises, writing nothing, when a run has no hits.
+    """
+    t = Tables(spark, root)
+    require_hits_for_every_run(t)
+    return replay_into(CollectorState(spark, new_state_dir(spark, "replay")), t)
 
 
 def published_once_check(spark: SparkSession, root: str) -> DataFrame:
@@ -278,13 +283,16 @@ def collector_run(spark: SparkSession, root: str, hours: int,
                   state_path: str | None = None) -> tuple[DataFrame, dict]:
     """One run answered from landed postings: rebuild, search, clean, publish.
 
+    With the ``state_path`` of earlier runs, what those published is not published again.
+    The run is known by its time and lookback; repeated, it gives the same rows.
+
     Order of writes: the rebuilt ledger, the raw snapshot, the new-postings
     snapshot (also when empty), then the run's ledger piece. Raises, writing
     nothing, when no search matches. The report holds DataFrames: each search's
     hits and status, the cleaning counts, and the ten newest rows.
     """
     t = Tables(spark, root)
-    run_id = int(as_of.strftime("%Y%m%d%H%M"))
+    run_id = int(as_of.strftime("%Y%m%d%H%M")) * 10_000 + hours
     grid = searching.grid(t)
     hits = search.answer_searches(t.postings, grid, t.sites, as_of, hours, cap)
     if hits.limit(1).count() == 0:
@@ -294,7 +302,7 @@ def collector_run(spark: SparkSession, root: str, hours: int,
     cleaned = search.clean_answers(hits).select(*searching.ANSWER_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
     raw = state.spark.read.parquet(state.raw_path(run_id))
-    new = ledger.filter_unseen(raw, state.ledger.keys(distinct=False))
+    new = ledger.filter_unseen(raw, state.ledger.keys(distinct=False, except_run=run_id))
     new.write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.spark.read.parquet(state.new_path(run_id))
     state.ledger.write_piece(run_id, published)
@@ -329,11 +337,13 @@ def answer_cleaning_counts(hits: DataFrame, cleaned: DataFrame) -> DataFrame:
                          (F.col("firsts") - kept).alias("undated"), kept.alias("kept"))
 
 
-def run_last_day(spark: SparkSession, root: str) -> DataFrame:
+def run_last_day(spark: SparkSession, root: str, as_of: dt.datetime = searching.DEFAULT_AS_OF,
+                 state_path: str | None = None) -> DataFrame:
     """The daily collector run: searches over the last 24 hours of landed postings."""
-    return collector_run(spark, root, 24)[0]
+    return collector_run(spark, root, 24, as_of, state_path=state_path)[0]
 
 
-def run_last_week(spark: SparkSession, root: str) -> DataFrame:
+def run_last_week(spark: SparkSession, root: str, as_of: dt.datetime = searching.DEFAULT_AS_OF,
+                  state_path: str | None = None) -> DataFrame:
     """The weekly collector run: searches over the last 168 hours of landed postings."""
-    return collector_run(spark, root, 168)[0]
+    return collector_run(spark, root, 168, as_of, state_path=state_path)[0]

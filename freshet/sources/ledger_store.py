@@ -4,7 +4,8 @@ Layout below the store's root:
 
 * ``seed/``            keys known before the first run (``run_id`` null)
 * ``runs/run_id=N/``   the keys run ``N`` added; written once per run
-* ``manifest/``        one small file per completed run, written last
+* ``manifest/``        a row per run whose piece is written, added last; ``published`` tells
+                       whether its new-postings snapshot is written too
 
 A run's piece is written by overwriting exactly its own partition folder, so a
 retried run replaces, never duplicates, its entries; the manifest entry is
@@ -25,7 +26,7 @@ from .layout import write_partitioned
 KEY = "job_url"
 PIECE_SCHEMA = "job_url string"
 ENTRY_SCHEMA = "job_url string, run_id bigint"
-MANIFEST_SCHEMA = "run_id bigint, keys bigint, completed_at timestamp_ntz"
+MANIFEST_SCHEMA = "run_id bigint, keys bigint, published boolean, completed_at timestamp_ntz"
 
 
 class LedgerStore:
@@ -51,10 +52,13 @@ class LedgerStore:
     # writing ---------------------------------------------------------------
 
     def write_seed(self, keys: DataFrame) -> None:
-        """Write the keys known before the first run (distinct, non-null)."""
+        """Write the keys known before the first run (distinct, non-null).
+
+        The other folders come first, so a store with a seed is complete.
+        """
+        self._ensure_runs_folder()
         (keys.select(KEY).where(F.col(KEY).isNotNull()).distinct()
          .write.mode("overwrite").parquet(self.seed_path))
-        self._ensure_runs_folder()
 
     def _ensure_runs_folder(self) -> None:
         empty = self.spark.createDataFrame([], ENTRY_SCHEMA)
@@ -70,23 +74,29 @@ class LedgerStore:
         written = self.spark.read.schema(PIECE_SCHEMA).parquet(self.piece_path(run_id))
         self.mark_complete(run_id, written.count())
 
-    def write_pieces(self, entries: DataFrame) -> None:
-        """Write many runs' pieces at once from ``(job_url, run_id)`` rows.
+    def write_pieces(self, entries: DataFrame, runs: DataFrame) -> None:
+        """Write the pieces of all ``runs`` at once from ``(job_url, run_id)`` rows.
 
-        Only the partitions present are replaced (dynamic partition overwrite).
+        Every piece also gets a null key, which readers leave out. A run without keys thus
+        has a piece too, which replaces what an earlier attempt wrote.
         """
         keys = entries.select(KEY, "run_id").where(F.col(KEY).isNotNull())
-        write_partitioned(keys, self.runs_path, ("run_id",), (KEY,))
+        empty = runs.select(F.lit(None).cast("string").alias(KEY), "run_id")
+        write_partitioned(keys.unionByName(empty), self.runs_path, ("run_id",), (KEY,))
 
     def mark_complete(self, run_id: int, keys: int) -> None:
         now = dt.datetime.now()
-        self.spark.createDataFrame([(int(run_id), int(keys), now)], MANIFEST_SCHEMA) \
+        self.spark.createDataFrame([(int(run_id), int(keys), True, now)], MANIFEST_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    def mark_complete_many(self, counts: DataFrame) -> None:
-        """Manifest entries for many runs from ``(run_id, keys)`` rows."""
-        (counts.select(F.col("run_id").cast("bigint"), F.col("keys").cast("bigint"),
-                       F.localtimestamp().cast("timestamp_ntz").alias("completed_at"))
+    def mark_written(self, runs: DataFrame, published: bool) -> None:
+        """Manifest entries for many runs whose pieces are written."""
+        counts = self.pieces().groupBy("run_id").agg(F.count(F.lit(1)).alias("keys"))
+        (runs.select("run_id").join(counts, "run_id", "left")
+         .select(F.col("run_id").cast("bigint"),
+                 F.coalesce("keys", F.lit(0)).cast("bigint").alias("keys"),
+                 F.lit(published).alias("published"),
+                 F.localtimestamp().cast("timestamp_ntz").alias("completed_at"))
          .write.mode("append").parquet(self.manifest_path))
 
     # reading ---------------------------------------------------------------
@@ -95,16 +105,20 @@ class LedgerStore:
         return self.spark.read.schema(PIECE_SCHEMA).parquet(self.seed_path)
 
     def pieces(self) -> DataFrame:
-        return self.spark.read.schema(ENTRY_SCHEMA).parquet(self.runs_path)
+        pieces = self.spark.read.schema(ENTRY_SCHEMA).parquet(self.runs_path)
+        return pieces.where(F.col(KEY).isNotNull())
 
     def entries(self) -> DataFrame:
         """``(job_url, run_id)`` for every key; seed keys carry a null run."""
         seed = self.seed().withColumn("run_id", F.lit(None).cast("bigint"))
         return seed.unionByName(self.pieces())
 
-    def keys(self, before_runs: DataFrame | None = None, distinct: bool = True) -> DataFrame:
+    def keys(self, before_runs: DataFrame | None = None, distinct: bool = True,
+             except_run: int | None = None) -> DataFrame:
         """The ledger's keys; with ``before_runs``, only the seed and those runs' pieces.
 
+        ``except_run`` leaves out one run's piece: a repeated run isn't held against itself.
+
         Pieces hold only keys that were new to the ledger, so the union rarely
         repeats a key. Comparisons (anti joins) pass ``distinct=False`` and skip
         the extra shuffle of the whole ledger that de-duplication would cost.
@@ -112,12 +126,21 @@ class LedgerStore:
         pieces = self.pieces()
         if before_runs is not None:
             pieces = pieces.join(before_runs.select("run_id"), "run_id", "left_semi")
+        if except_run is not None:
+            pieces = pieces.where(F.col("run_id") != F.lit(int(except_run)))
         keys = self.seed().unionByName(pieces.select(KEY))
         return keys.distinct() if distinct else keys
 
+    def _manifest(self) -> DataFrame:
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+
+    def known_runs(self) -> DataFrame:
+        """Runs whose keys the ledger holds."""
+        return self._manifest().select("run_id").distinct()
+
     def completed_runs(self) -> DataFrame:
-        return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-                .select("run_id").distinct())
+        """Runs whose keys and new-postings snapshot are both written."""
+        return self._manifest().where("published").select("run_id").distinct()
 
 
 def read_ledger(spark: SparkSession, path: str, required: bool = True,

@@ -28,9 +28,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..operators import clean, history
 from ..sources.layout import exists, write_partitioned
@@ -89,10 +89,10 @@ class HitStreamJob:
             return
         spark = self.state.spark
         if not exists(spark, self.ledger.seed_path):
-            self.ledger.write_seed(self.seed_keys)
             empty = spark.createDataFrame([], self.schema)
             for path in (self.state.cleaned, self.state.published):
                 empty.write.mode("append").partitionBy("run_id").parquet(path)
+            self.ledger.write_seed(self.seed_keys)
         self._started = True
 
     def _landed(self) -> DataFrame:
@@ -101,58 +101,52 @@ class HitStreamJob:
         return spark.read.schema(schema).parquet(self.state.landed)
 
     def _read(self, path: str) -> DataFrame:
-        return self.state.spark.read.schema(self.schema).parquet(path)
+        schema = StructType([*self.schema.fields, StructField("is_hit", BooleanType())])
+        return self.state.spark.read.schema(schema).parquet(path).where("is_hit").drop("is_hit")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._start()
-        spark = self.state.spark
         rows = batch.select(*HIT_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_partitioned(rows, self.state.landed, ("run_id", "batch_id"), ("job_url",))
-        touched = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+        known = batch.select("run_id").where(F.col("run_id").isNotNull())
+        touched = [r["run_id"] for r in known.distinct().collect()]
         if not touched:
             return
         landed = self._landed().where(F.col("run_id").isin(touched)).drop("batch_id")
-        write_partitioned(clean.clean_runs(landed).select(*HIT_COLUMNS), self.state.cleaned,
-                          ("run_id",), ("job_url",))
+        self._replace(self.state.cleaned, clean.clean_runs(landed), touched)
         first = (self.runs.where(F.col("run_id").isin(touched))
                  .select(F.min(history.run_order()).alias("o")).first()["o"])
         if first is None:
             return
-        self._republish_from(spark, first)
+        self._republish_from(first)
 
-    def _republish_from(self, spark: SparkSession, first) -> None:
+    def _republish_from(self, first: Row) -> None:
         """Recompute the published rows and ledger pieces of every run from ``first`` on.
 
         Earlier runs are unchanged; their pieces plus the seed are the ledger the
         later runs are compared with.
         """
         order = history.run_order()
-        first_lit = F.struct(F.lit(first["started_at"]).cast("timestamp_ntz").alias("started_at"),
-                             F.lit(first["run_id"]).cast("bigint").alias("run_id"))
+        first_lit = history.order_value(first)
         later = self.runs.where(order >= first_lit)
         earlier = self.runs.where(order < first_lit).select("run_id")
         later_ids = [r["run_id"] for r in later.select("run_id").collect()]
         cleaned = self._read(self.state.cleaned).where(F.col("run_id").isin(later_ids))
         before = self.ledger.seed().unionByName(
             self.ledger.pieces().join(earlier, "run_id", "left_semi").select("job_url"))
-        published = history.new_rows(cleaned, later, before).select(*HIT_COLUMNS)
-        fresh = {r["run_id"] for r in published.select("run_id").distinct().collect()}
-        write_partitioned(published, self.state.published, ("run_id",), ("job_url",))
-        for run_id in set(later_ids) - fresh:
-            self._empty(f"{self.state.published}/run_id={run_id}", self.schema, drop="run_id")
+        self._replace(self.state.published, history.new_rows(cleaned, later, before), later_ids)
         now = self._read(self.state.published).where(F.col("run_id").isin(later_ids))
-        entries = now.where(F.col("job_url").isNotNull()).select("job_url", "run_id")
-        self.ledger.write_pieces(entries)
-        keyed = {r["run_id"] for r in entries.select("run_id").distinct().collect()}
-        for run_id in set(later_ids) - keyed:
-            self._empty(self.ledger.piece_path(run_id), "job_url string")
-
-    def _empty(self, path: str, schema, drop: str | None = None) -> None:
-        """Replace one partition folder with an empty one (a run that lost its rows)."""
-        empty = self.state.spark.createDataFrame([], schema)
-        if drop:
-            empty = empty.drop(drop)
-        empty.write.mode("overwrite").parquet(path)
+        self.ledger.write_pieces(now, later)
+
+    def _replace(self, path: str, rows: DataFrame, run_ids: list[int]) -> None:
+        """Replace the partitions of all these runs, also of those that have no rows any more.
+
+        Every partition gets one row that isn't a hit; readers leave it out.
+        """
+        marks = self.state.spark.createDataFrame([(r,) for r in run_ids], "run_id bigint")
+        rows = (rows.select(*HIT_COLUMNS).withColumn("is_hit", F.lit(True))
+                .unionByName(marks.withColumn("is_hit", F.lit(False)), allowMissingColumns=True))
+        write_partitioned(rows, path, ("run_id",), ("job_url",))
 
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, then stop (restartable)."""

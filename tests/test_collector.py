@@ -1,5 +1,6 @@
 """Stateful collector runs: rows, ledger, repeats and recovery."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -109,3 +110,41 @@ def test_run_reports(spark, sf_mid):
     assert sum(r.hits for r in searches) == counts.rows_in
     ranks = [r.newest_rank for r in report["preview"].collect()]
     assert sorted(ranks) == list(range(1, min(10, counts.kept) + 1))
+
+
+def test_runs_that_share_a_state_folder(spark, sf_mid, tmp_path):
+    state, day = str(tmp_path), dt.timedelta(days=1)
+    as_of = searching.DEFAULT_AS_OF - day
+    first = collector.run_last_week(spark, sf_mid, as_of, state).collect()
+    again = collector.run_last_week(spark, sf_mid, as_of, state).collect()
+    assert first and sorted(first, key=repr) == sorted(again, key=repr)
+    published = {r.job_url for r in first if r.job_url is not None}
+    for job, time in ((collector.run_last_day, as_of), (collector.run_last_week, as_of + day)):
+        urls = {r.job_url for r in job(spark, sf_mid, time, state).collect()}
+        assert not urls & published
+        published |= urls - {None}
+
+
+def test_next_run_leaves_earlier_pieces(spark, sf_small, tmp_path):
+    runs = [r.run_id for r in Tables(spark, sf_small).runs.orderBy("started_at", "run_id").collect()]
+
+    def pieces():
+        return {str(p) for p in (tmp_path / "ledger" / "runs").rglob("*.parquet")}
+
+    collector.publish_run(spark, sf_small, runs[-2], str(tmp_path))
+    before = pieces()
+    got = collector.publish_run(spark, sf_small, runs[-1], str(tmp_path))
+    assert before < pieces()
+    assert_same(got, sf_small, PUBLISH_LAST_RUN_SQL)
+
+
+def test_last_run_without_new_rows(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    last = collector.last_run_id(t.runs)
+    t.runs.write.parquet(f"{tmp_path}/search_runs.parquet")
+    t.seen.write.parquet(f"{tmp_path}/seen_ledger.parquet")
+    t.hits.where(F.col("run_id") != last).write.parquet(f"{tmp_path}/search_hits.parquet")
+    merged = collector.upsert_ledger_keys(spark, str(tmp_path)).collect()
+    assert merged and last not in {r.run_id for r in merged}
+    assert {r.job_url for r in merged} == {
+        r.job_url for r in collector.advance_ledger(spark, str(tmp_path)).collect()}

@@ -167,3 +167,15 @@ def test_a_table_of_several_files_streams_like_one(spark, sf_small, tmp_path):
         query.awaitTermination()
         counts.append(spark.read.parquet(out).count())
     assert counts == [hits.count()] * 2
+
+
+def test_late_undated_first_copy_empties_its_run(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    hit = t.hits.where("job_url is not null and date_posted is not null").limit(1)
+    hit = spark.createDataFrame(hit.collect(), t.hits.schema).withColumn("row_pos", F.lit(5))
+    job = HitStreamJob(HitStreamState(spark, str(tmp_path)), t.runs, t.seen.limit(0), t.hits.schema)
+    job.process(hit, 0)
+    assert job.cleaned_rows().count() == job.published_rows().count() == job.ledger.pieces().count() == 1
+    first = hit.withColumns({"row_pos": F.lit(1), "date_posted": F.lit(None).cast("date")})
+    job.process(first, 1)
+    assert job.cleaned_rows().count() == job.published_rows().count() == job.ledger.pieces().count() == 0
