@@ -21,8 +21,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return similar.first_of_groups(docs)
+    """One document of each group of near copies, which share 80% of their runs of five words: the one with the smallest id."""
+    return similar.first_of_groups(docs, percent=80, size=5)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

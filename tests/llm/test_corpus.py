@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from freshet.llm import decontamination, language, packing, quality, repeats, rules, secrets, similar, token_files, urls
 from freshet.llm.components import components
 from freshet.llm.tokens import vocabulary
@@ -91,6 +92,14 @@ def test_groups_equal_all_pairs(docs, rows, none):
     assert similar.similarity_groups(none).count() == 0
 
 
+def test_pipeline_drops_copies_with_two_words_changed(spark):
+    # 86 of 106 runs of five words are shared (81%), and 89 of 105 runs of four (84.8%).
+    text = [f"w{i}" for i in range(100)]
+    changed = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(text)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (31, 30)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(30, 30), (31, 30)}
