@@ -5,7 +5,7 @@ have the same minimiser (the smallest hash among their short word runs), so the
 the bucket in which they meet. Consecutive windows that share it travel as one packed string, a
 super-k-mer, instead of one by one. Two steps keep the traffic small and popular passages from
 piling up, without losing a window: each group of texts sends only its first copy of a window, and
-only if its minimiser occurs in another group as well.
+only if its minimiser occurs in several groups or has a window that repeats within one.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ WINDOW_WORDS, RUN_WORDS = 20, 6
 #: Bytes of text within which copies are found before anything is sent.
 GROUP_BYTES = 1 << 23
 
-#: Slots of the filter of minimisers that occur in several groups; its size is fixed.
+#: Slots of the filter of minimisers whose windows may repeat; its size is fixed.
 SLOT_BITS = 26
 
 #: Stands for a missing doc_id, which counts as the smallest.
@@ -85,15 +85,21 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_minimisers(docs: DataFrame, window: int, run: int) -> np.ndarray:
-    """A bit for each minimiser that occurs in several groups of texts, in a filter of fixed size."""
+    """A bit for each minimiser whose windows may repeat, in a filter of fixed size.
+
+    Those are the ones that occur in several groups of texts or have a window that repeats within
+    one, so the filter also holds when the texts are grouped in another way later on.
+    """
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, minimisers, copies in _grouped(batch, window, run):
-                found = np.unique(minimisers[~copies] >> np.uint64(64 - SLOT_BITS))
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32))], ["slot"])
+                slot = minimisers >> np.uint64(64 - SLOT_BITS)
+                found = np.unique(slot)
+                repeats = np.isin(found, slot[copies])
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(1 + repeats)], ["slot", "n"])
 
-    shared = docs.mapInArrow(slots, "slot int").groupBy("slot").count().where("count > 1")
+    shared = docs.mapInArrow(slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
     bits = shared.groupBy(F.expr("slot div 64").cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
     out = np.zeros((1 << SLOT_BITS) // 64, np.int64)
     out[bits["word"].to_numpy()] = bits["bits"].to_numpy()

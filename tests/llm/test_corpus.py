@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from freshet.llm import decontamination, language, packing, quality, repeats, rules, secrets, similar, token_files, urls
@@ -73,6 +74,14 @@ def test_repeats_equal_a_scan_in_order(docs, rows, none):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_repeats_are_found_when_texts_are_grouped_anew(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    apart = spark.range(1, 3, 1, 2).select(F.col("id").alias("doc_id"), F.lit(passage).alias("text"), F.col("id").alias("text_key"))
+    shared = repeats.shared_minimisers(apart.coalesce(1), 20, 6)
+    found = repeats.repeated_runs(repeats.super_kmers(apart, shared, 20, 6), 20).collect()
+    assert {r["doc_id"] for r in found} == {2} and sum(r["n_windows"] for r in found) == 21
+
+
 def test_groups_equal_all_pairs(docs, rows, none):
     sets = {}
     for i, text, *_ in rows:
