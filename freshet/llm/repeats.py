@@ -5,7 +5,9 @@ have the same minimiser (the smallest hash among their short word runs), so the
 the bucket in which they meet. Consecutive windows that share it travel as one packed string, a
 super-k-mer, instead of one by one. Two steps keep the traffic small and popular passages from
 piling up, without losing a window: each group of texts sends only its first copy of a window, and
-only if its minimiser occurs in several groups or has a window that repeats within one.
+only if its minimiser occurs in several groups or has a window that repeats within one. Windows of a
+frequent minimiser, such as those around a common line, meet by their own hashes instead, so that
+no bucket grows with the number of different surroundings.
 """
 
 from __future__ import annotations
@@ -31,6 +33,9 @@ GROUP_BYTES = 1 << 23
 #: Slots of the filter of minimisers whose windows may repeat; its size is fixed.
 SLOT_BITS = 26
 
+#: Windows that a slot's minimisers may have before each window gets a bucket of its own.
+BUCKET_WINDOWS = 1 << 14
+
 #: Stands for a missing doc_id, which counts as the smallest.
 NO_ID = -(1 << 63)
 
@@ -59,7 +64,7 @@ def _minimisers(hashes: np.ndarray, window: int, run: int) -> np.ndarray:
 
 
 def _grouped(batch: pa.RecordBatch, window: int, run: int):
-    """By group of texts: row, bytes, words, each window's first word, start in its text, text and minimiser, and later copies."""
+    """By group of texts: row, bytes, words, each window's first word, start in its text, text, hash and minimiser, and later copies."""
     ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
     for row, data, offsets in slices(batch.column("text"), GROUP_BYTES):
         starts, ends, first = words(data, offsets, NOT_SPACE)
@@ -69,8 +74,9 @@ def _grouped(batch: pa.RecordBatch, window: int, run: int):
         at = whole_windows(first, window)
         texts = text_of(first, at)
         begin = at - first[texts]
-        copies = later_copies(window_hashes(hashes, window)[at], ids[row + texts], begin)
-        yield row, data, starts, ends, at, begin, texts, _minimisers(hashes, window, run)[at], copies
+        keys = window_hashes(hashes, window)[at]
+        copies = later_copies(keys, ids[row + texts], begin)
+        yield row, data, starts, ends, at, begin, texts, keys, _minimisers(hashes, window, run)[at], copies
 
 
 def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,9 +91,9 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_minimisers(docs: DataFrame, window: int, run: int) -> np.ndarray:
-    """A bit for each minimiser whose windows may repeat, in a filter of fixed size.
+    """A bit for each minimiser whose windows may repeat, and one for each frequent one, in two filters of fixed size.
 
-    Those are the ones that occur in several groups of texts or have a window that repeats within
+    Windows may repeat if their minimisers are the ones that occur in several groups of texts or have a window that repeats within
     one, so the filter also holds when the texts are grouped in another way later on.
     """
 
@@ -95,41 +101,47 @@ def shared_minimisers(docs: DataFrame, window: int, run: int) -> np.ndarray:
         for batch in batches:
             for *_, minimisers, copies in _grouped(batch, window, run):
                 slot = minimisers >> np.uint64(64 - SLOT_BITS)
-                found = np.unique(slot)
+                found, windows = np.unique(slot[~copies], return_counts=True)
                 repeats = np.isin(found, slot[copies])
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(1 + repeats)], ["slot", "n"])
-
-    shared = docs.mapInArrow(slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    bits = shared.groupBy(F.expr("slot div 64").cast("int").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, slot % 64)")).alias("bits")).toArrow()
-    out = np.zeros((1 << SLOT_BITS) // 64, np.int64)
-    out[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(1 + repeats), pa.array(windows)], ["slot", "n", "windows"])
+
+    shared = docs.mapInArrow(slots, "slot int, n long, windows long").groupBy("slot").agg(F.sum("n").alias("n"), F.sum("windows").alias("windows")).where("n > 1")
+    bit = F.expr("shiftleft(1L, slot % 64)")
+    frequent = F.when(F.col("windows") > BUCKET_WINDOWS, bit).otherwise(0)
+    bits = shared.groupBy(F.expr("slot div 64").cast("int").alias("word")).agg(F.bit_or(bit).alias("shared"), F.bit_or(frequent).alias("frequent")).toArrow()
+    out = np.zeros((2, (1 << SLOT_BITS) // 64), np.int64)
+    out[:, bits["word"].to_numpy()] = bits["shared"].to_numpy(), bits["frequent"].to_numpy()
     return out.view(np.uint64)
 
 
 def super_kmers(docs: DataFrame, shared: np.ndarray, window: int, run: int) -> DataFrame:
-    """RUNS: packed runs of windows for their buckets and, without a string, runs already known to be later copies."""
+    """RUNS: packed runs of windows for their buckets and, without a string, runs already known to be later copies.
+
+    A window of a frequent minimiser travels as its hash, which is its bucket; its n_windows is 0.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, text_keys = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "text_key"))
-            for row, data, starts, ends, at, begin, texts, minimisers, copies in _grouped(batch, window, run):
+            for row, data, starts, ends, at, begin, texts, keys, minimisers, copies in _grouped(batch, window, run):
                 slot = minimisers >> np.uint64(64 - SLOT_BITS)
-                meets = (shared[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                meets, frequent = (shared[:, slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
                 chosen = np.flatnonzero(copies | meets)
-                kind = np.where(copies[chosen], np.uint64(0), minimisers[chosen])
+                kind = np.where(copies, np.uint64(0), np.where(frequent, keys, minimisers))[chosen]
                 firsts, sizes = _runs(kind, chosen - np.arange(len(chosen)), texts[chosen])
                 if not len(firsts):
                     continue
                 lead, known = chosen[firsts], copies[chosen[firsts]]
+                alone = frequent[lead] & ~known
                 rows = row + texts[lead]
                 bucket = np.where(known, mix(rows.astype(np.uint64)), kind[firsts]).view(np.int64)
                 # The words of the runs that travel, one run behind the other.
-                n_words = np.where(known, 0, sizes + window - 1)
+                n_words = np.where(known | alone, 0, sizes + window - 1)
                 offsets = np.append(0, np.cumsum(n_words))
                 which = np.arange(offsets[-1]) + np.repeat(at[lead] - offsets[:-1], n_words)
                 text, places = joined(data, starts[which], ends[which])
                 packed = strings(text, places[offsets])
-                yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(ids[rows]), pa.array(text_keys[rows]), pa.array(begin[lead]), pa.array(sizes), packed], [x.split()[0] for x in RUNS.split(", ")])
+                yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(ids[rows]), pa.array(text_keys[rows]), pa.array(begin[lead]), pa.array(np.where(alone, 0, sizes)), packed], [x.split()[0] for x in RUNS.split(", ")])
 
     return docs.mapInArrow(send, RUNS)
 
@@ -138,20 +150,18 @@ def repeated_runs(sent: DataFrame, window: int) -> DataFrame:
     """Runs of windows that also start earlier: doc_id, text_key, start, n_windows."""
 
     def judge(held: pa.Table) -> pa.RecordBatch:
-        ids, keys, begin, sizes = (held[x].to_numpy() for x in ("doc_id", "text_key", "start", "n_windows"))
-        out = []
+        buckets, ids, keys, begin, sizes = (held[x].to_numpy() for x in ("bucket", "doc_id", "text_key", "start", "n_windows"))
         _, data, offsets = next(slices(held["packed"], 1 << 62))
         starts, ends, first = words(data, offsets, NOT_SPACE)
-        known = np.diff(first) == 0
-        out.append((np.flatnonzero(known), begin[known], sizes[known]))
-        if len(starts):
-            at = whole_windows(first, window)
-            rows = text_of(first, at)
-            place = begin[rows] + at - first[rows]
-            copies = np.flatnonzero(later_copies(window_hashes(span_hashes(data, starts, ends), window)[at], ids[rows], place))
-            firsts, n = _runs(rows[copies], place[copies] - np.arange(len(copies)))
-            out.append((rows[copies[firsts]], place[copies[firsts]], n))
-        rows, start, n = (np.concatenate(x) for x in zip(*out, strict=True))
+        known, alone = np.flatnonzero((np.diff(first) == 0) & (sizes > 0)), np.flatnonzero(sizes == 0)
+        at = whole_windows(first, window)
+        rows = text_of(first, at)
+        place = np.append(begin[rows] + at - first[rows], begin[alone])
+        hashes = np.append(window_hashes(span_hashes(data, starts, ends), window)[at], buckets[alone].view(np.uint64))
+        rows = np.append(rows, alone)
+        copies = np.flatnonzero(later_copies(hashes, ids[rows], place))
+        firsts, n = _runs(rows[copies], place[copies] - np.arange(len(copies)))
+        rows, start, n = np.append(known, rows[copies[firsts]]), np.append(begin[known], place[copies[firsts]]), np.append(sizes[known], n)
         return pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(keys[rows]), pa.array(start), pa.array(n)], ["doc_id", "text_key", "start", "n_windows"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

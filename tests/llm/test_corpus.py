@@ -82,6 +82,20 @@ def test_repeats_are_found_when_texts_are_grouped_anew(spark):
     assert {r["doc_id"] for r in found} == {2} and sum(r["n_windows"] for r in found) == 21
 
 
+def test_surroundings_of_a_common_line_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_WINDOWS", 200, raising=False)
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    line = " ".join(word() for _ in range(19))
+    texts = [" ".join([*(word() for _ in range(15)), line, *(word() for _ in range(15))]) for _ in range(1000)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *texts[:100]])), "doc_id long, text string").repartition(4)
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    sent = repeats.super_kmers(keyed, repeats.shared_minimisers(keyed, 20, 6), 20, 6)
+    assert sent.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 200
+    removed = {r["doc_id"]: r["n_removed"] for r in repeats.without_repeats(docs).collect()}
+    assert removed == {i: 49 * (i >= 1000) for i in range(1100)}
+
+
 def test_groups_equal_all_pairs(docs, rows, none):
     sets = {}
     for i, text, *_ in rows:
