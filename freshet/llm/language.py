@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from freshet.llm.storage import table
 from freshet.llm.text import LOWER, by_text, mix, slices
 
-#: Texts to learn from for each language, about; they are chosen by a hash over all texts.
+#: Different texts to learn from for each language, about; they are chosen by a hash over all texts.
 TEXTS_PER_LANGUAGE = 2000
 
 #: Slots of the filter. Two of them are set for an n-gram.
@@ -55,13 +55,19 @@ def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(texts: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> LanguageFilter:
-    """Build the filter from text and lang. Rows without a language teach nothing."""
+    """Build the filter from text and lang. Rows without a language teach nothing.
+
+    A text that repeats counts twice, however many copies it has: enough for its n-grams to be held.
+    """
     texts = texts.where("lang is not null").select("text", F.col("lang").cast("string"))
-    sizes = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    copies = texts.groupBy("lang", F.xxhash64("text")).count()
+    sizes = copies.groupBy("lang").agg(F.sum("count").alias("n"), F.count("*").alias("n_texts")).orderBy(F.desc("n"), "lang").collect()
     if not sizes:
         return LanguageFilter([], np.zeros((1, SLOTS), np.uint64))
-    share = F.create_map(*(F.lit(x) for row in sizes for x in (row["lang"], most / row["count"])))
+    share = F.create_map(*(F.lit(x) for row in sizes for x in (row["lang"], most / row["n_texts"])))
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = chosen.groupBy("lang", "text").agg(F.least(F.count("*"), F.lit(2)).cast("int").alias("times"))
+    chosen = chosen.select("lang", F.explode(F.array_repeat("text", F.col("times"))).alias("text"))
     names = [row["lang"] for row in sizes]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

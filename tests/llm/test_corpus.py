@@ -239,6 +239,16 @@ def test_languages_on_held_out_texts(spark, none):
     assert language.with_languages(none, language.learn(none)).count() == 0
 
 
+def test_copies_of_a_text_do_not_hide_a_language(spark):
+    rng = random.Random(7)
+    speech = {"en": "the and of to in that is was for with on are", "de": "der und die das nicht mit ist ein auf für sich"}
+    rows = [(lang, " ".join(rng.choices(words.split(), k=20))) for lang, words in speech.items() for _ in range(200)]
+    known = language.learn(spark.createDataFrame(rows + 20_000 * [("de", "q")], "lang string, text string"), 50)
+    test = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.with_languages(test, known).collect()}
+    assert [found[i] for i in range(400)] == [lang for lang, _ in rows]
+
+
 def test_quality_on_held_out_texts(spark, none):
     rng = random.Random(6)
     good = lambda: " ".join(rng.choices("some plain words that make up a text".split(), k=60)) + "."
