@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from freshet.llm.storage import table
 from freshet.llm.text import NOT_SPACE, by_text, covered, mix, recurring, slices, span_hashes, text_of, whole_windows, window_hashes, words
 
-#: Buckets of hashed runs, and trusted documents that the target is estimated from at most.
-BUCKETS, TRUSTED_DOCUMENTS = 1 << 16, 20_000
+#: Buckets of hashed runs.
+BUCKETS = 1 << 16
 
 #: Least mean log-likelihood ratio of a document that is kept. Trusted text scores about 0.
 LEAST_RATIO = -0.5
@@ -133,10 +133,9 @@ def passing(docs: DataFrame, ratios: np.ndarray, least_ratio: float = LEAST_RATI
     return docs.mapInArrow(keep, docs.schema)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Documents labelled as good: up to `most` of them, evenly spread by the hash of their id."""
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.join(F.broadcast(good), "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

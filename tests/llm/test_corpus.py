@@ -128,6 +128,11 @@ def test_components_of_a_chain(spark):
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(30, 30), (31, 30)}
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(20_500).selectExpr("id as doc_id", "'good' as text")
+    assert rules.trusted_documents(docs, docs.selectExpr("doc_id", "1 as quality")).count() == 20_500
+
+
 def test_contamination_equals_a_search(spark, docs, rows, none):
     passage = made_up_texts()[-1]
     items = spark.createDataFrame([(1, passage[:150].upper()), (10, "x, y"), (2, None), (3, "!"), (4, "not there at all")], "item_id long, text string")
