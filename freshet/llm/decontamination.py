@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freshet.llm.storage import hash_filter, passes, stored, table
+from freshet.llm.storage import HashFilter, hash_filter, stored, table
 from freshet.llm.text import ALPHANUMERIC, LOWER, joined, slices, span_hashes, text_of, whole_windows, window_hashes, words
 
 #: Words in a window, and in the shingles that windows are looked up by.
@@ -47,24 +47,24 @@ def item_shingles(items: DataFrame, window: int, shingle: int) -> DataFrame:
     return items.select(F.col("item_id").cast("long"), "text").mapInArrow(split, "item_id long, window string, n_words int, at int, shingle long, size int")
 
 
-def shingle_filter(shingles: DataFrame) -> tuple[np.ndarray, list[int]]:
+def shingle_filter(shingles: DataFrame) -> tuple[HashFilter, list[int]]:
     """The filter of hashed shingles, and their sizes in words."""
     return hash_filter(shingles, "shingle"), sorted(x["size"] for x in shingles.select("size").distinct().collect())
 
 
-def _matches(data: np.ndarray, offsets: np.ndarray, bits: np.ndarray, sizes: list[int]):
+def _matches(data: np.ndarray, offsets: np.ndarray, bits: HashFilter, sizes: list[int]):
     """Words of the texts, and (size, first words, hashes) of their shingles that pass the filter."""
     starts, ends, first = words(data, offsets, ALPHANUMERIC)
     hashes, found = span_hashes(data, starts, ends), []
     for size in sizes:
         shingles = window_hashes(hashes, size)
-        at = np.flatnonzero(passes(bits, shingles))
+        at = np.flatnonzero(bits.passes(shingles))
         at = at[np.isin(at, whole_windows(first, size))]
         found.append((size, at, shingles[at].view(np.int64)))
     return starts, ends, first, found
 
 
-def shingle_counts(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> DataFrame:
+def shingle_counts(docs: DataFrame, bits: HashFilter, sizes: list[int]) -> DataFrame:
     """How often shingles that pass the filter occur in all documents: shingle, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,7 @@ def shingle_counts(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> DataF
     return docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
-def candidates(docs: DataFrame, bits: np.ndarray, sizes: list[int], window: int) -> DataFrame:
+def candidates(docs: DataFrame, bits: HashFilter, sizes: list[int], window: int) -> DataFrame:
     """Each document's number of words and its shingles that pass the filter, with the words around them."""
     place = "array<struct<shingle: long, at: long, before: int, context: string>>"
 

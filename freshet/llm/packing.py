@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.storage import stored, table
-from freshet.llm.tokens import encoded, vocabulary
+from freshet.llm.tokens import encoded, encoder, vocabulary
 
 #: Ranges into which every queue is split for its running total, and windows summed up together.
 QUEUE_PARTS, WINDOWS_TOGETHER = 4096, 128
@@ -34,6 +34,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFr
                 binary = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((places * raw.itemsize).astype(np.int32)), pa.py_buffer(raw)])
                 part = batch.slice(row, n)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), pa.array(np.diff(places)), binary], ["doc_id", "source", "n_tokens", "ids"])
+        # Packing is one stage of many, and idle workers would keep this memory from the others.
+        encoder(tokenizer).forget()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text").mapInArrow(rows, "doc_id long, source string, n_tokens long, ids binary")
 
@@ -65,8 +67,10 @@ def pack(encoded_docs: DataFrame, length: int = 2048, window_sequences: int = 64
     """Cut encoded documents into sequences of `length` tokens, of which only the last may be shorter.
 
     `weights`: target share of tokens by source; sources without one share the rest by size, so
-    that by default all queues last to the end. A window is `window_sequences` sequences; in each
-    a source is off its share by less than a sequence. A null source is the queue of the empty
+    that by default all queues last to the end. A window is `window_sequences` sequences. Up to the
+    end of any window, a source has sent what it earned in all of them, or less than a sequence
+    short of it, until its queue is empty. A single window can be further off its target when many
+    sources wait for enough credit, the first one most of all. A null source is the queue of the empty
     name. Returns a row for each piece: doc_id, start (in its document), length, ids_crc32,
     doc_tokens, source, sequence_id and offset (in its sequence). An empty table gives none.
     """

@@ -8,12 +8,17 @@ piling up, without losing a window: each group of texts sends only its first cop
 only if its minimiser occurs in several groups or has a window that repeats within one. Windows of a
 frequent minimiser, such as those around a common line, meet by their own hashes instead, so that
 no bucket grows with the number of different surroundings.
+
+What a text sends doesn't depend on the size of the corpus: the filter of minimisers grows with the
+number that it holds, up to a limit beyond which runs travel that have no partner, at about three
+times the size of their text.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +26,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.storage import table
+from freshet.llm.storage import HashFilter, hash_filter, stored, table
 from freshet.llm.text import NOT_SPACE, by_text, covered, joined, mix, recurring, slices, span_hashes, strings, text_of, whole_windows, window_hashes, words
 
 #: Words in a window, and in the runs that minimisers are chosen from.
 WINDOW_WORDS, RUN_WORDS = 20, 6
 
-#: Bytes of text within which copies are found before anything is sent.
-GROUP_BYTES = 1 << 23
-
-#: Slots of the filter of minimisers whose windows may repeat; its size is fixed.
-SLOT_BITS = 26
+#: Bytes of text within which copies are found before anything is sent, and bytes packed or judged at once.
+GROUP_BYTES, PACK_BYTES = 1 << 23, 1 << 20
 
-#: Windows that a slot's minimisers may have before each window gets a bucket of its own.
-BUCKET_WINDOWS = 1 << 14
+#: Windows of a minimiser from which each gets a bucket of its own, at least; there are never more such minimisers than MOST_FREQUENT.
+BUCKET_WINDOWS, MOST_FREQUENT = 1 << 14, 1 << 20
 
 #: Stands for a missing doc_id, which counts as the smallest.
 NO_ID = -(1 << 63)
 
-RUNS = "bucket long, doc_id long, text_key long, start long, n_windows long, packed string"
+RUNS = "bucket long, minimiser long, doc_id long, text_key long, start long, n_windows long, packed string"
 
 
 def later_copies(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -90,58 +92,67 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(np.append(firsts, n))
 
 
-def shared_minimisers(docs: DataFrame, window: int, run: int) -> np.ndarray:
-    """A bit for each minimiser whose windows may repeat, and one for each frequent one, in two filters of fixed size.
+class SharedMinimisers(NamedTuple):
+    """A filter of the minimisers whose windows may repeat, and the frequent ones in order."""
+
+    filter: HashFilter
+    frequent: np.ndarray
+
+    def is_frequent(self, minimisers: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.zeros(len(minimisers), bool)
+        return self.frequent[np.minimum(np.searchsorted(self.frequent, minimisers), len(self.frequent) - 1)] == minimisers
+
+
+def shared_minimisers(docs: DataFrame, window: int, run: int) -> SharedMinimisers:
+    """The minimisers that occur in several groups of texts or have a window that repeats within one.
 
-    Windows may repeat if their minimisers are the ones that occur in several groups of texts or have a window that repeats within
-    one, so the filter also holds when the texts are grouped in another way later on.
+    They therefore hold as well when the texts are grouped in another way later on.
     """
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, minimisers, copies in _grouped(batch, window, run):
-                slot = minimisers >> np.uint64(64 - SLOT_BITS)
-                found, windows = np.unique(slot[~copies], return_counts=True)
-                repeats = np.isin(found, slot[copies])
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(1 + repeats), pa.array(windows)], ["slot", "n", "windows"])
+                own, windows = np.unique(minimisers[~copies], return_counts=True)
+                groups = 1 + np.isin(own, minimisers[copies])
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(groups.astype(np.int32)), pa.array(windows.astype(np.int32))], ["minimiser", "n", "windows"])
 
-    shared = docs.mapInArrow(slots, "slot int, n long, windows long").groupBy("slot").agg(F.sum("n").alias("n"), F.sum("windows").alias("windows")).where("n > 1")
-    bit = F.expr("shiftleft(1L, slot % 64)")
-    frequent = F.when(F.col("windows") > BUCKET_WINDOWS, bit).otherwise(0)
-    bits = shared.groupBy(F.expr("slot div 64").cast("int").alias("word")).agg(F.bit_or(bit).alias("shared"), F.bit_or(frequent).alias("frequent")).toArrow()
-    out = np.zeros((2, (1 << SLOT_BITS) // 64), np.int64)
-    out[:, bits["word"].to_numpy()] = bits["shared"].to_numpy(), bits["frequent"].to_numpy()
-    return out.view(np.uint64)
+    shared = docs.mapInArrow(found, "minimiser long, n int, windows int").groupBy("minimiser").agg(F.sum("n").alias("n"), F.sum("windows").alias("windows"))
+    shared = stored(shared.where("n > 1").select("minimiser", "windows"), "shared-minimisers")
+    windows = shared.agg(F.sum("windows")).first()[0] or 0
+    frequent = shared.where(F.col("windows") > max(BUCKET_WINDOWS, windows // MOST_FREQUENT)).select("minimiser").toArrow()["minimiser"].to_numpy()
+    return SharedMinimisers(hash_filter(shared, "minimiser"), np.sort(frequent.view(np.uint64)))
 
 
-def super_kmers(docs: DataFrame, shared: np.ndarray, window: int, run: int) -> DataFrame:
+def super_kmers(docs: DataFrame, shared: SharedMinimisers, window: int, run: int) -> DataFrame:
     """RUNS: packed runs of windows for their buckets and, without a string, runs already known to be later copies.
 
-    A window of a frequent minimiser travels as its hash, which is its bucket; its n_windows is 0.
+    A window of a frequent minimiser travels as its hash, which is its bucket, and its minimiser; its n_windows is 0.
     """
+    names = [x.split()[0] for x in RUNS.split(", ")]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, text_keys = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "text_key"))
             for row, data, starts, ends, at, begin, texts, keys, minimisers, copies in _grouped(batch, window, run):
-                slot = minimisers >> np.uint64(64 - SLOT_BITS)
-                meets, frequent = (shared[:, slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-                chosen = np.flatnonzero(copies | meets)
+                frequent = shared.is_frequent(minimisers)
+                chosen = np.flatnonzero(copies | shared.filter.passes(minimisers))
                 kind = np.where(copies, np.uint64(0), np.where(frequent, keys, minimisers))[chosen]
                 firsts, sizes = _runs(kind, chosen - np.arange(len(chosen)), texts[chosen])
-                if not len(firsts):
-                    continue
-                lead, known = chosen[firsts], copies[chosen[firsts]]
-                alone = frequent[lead] & ~known
+                lead = chosen[firsts]
+                known, alone = copies[lead], frequent[lead] & ~copies[lead]
                 rows = row + texts[lead]
                 bucket = np.where(known, mix(rows.astype(np.uint64)), kind[firsts]).view(np.int64)
-                # The words of the runs that travel, one run behind the other.
                 n_words = np.where(known | alone, 0, sizes + window - 1)
-                offsets = np.append(0, np.cumsum(n_words))
-                which = np.arange(offsets[-1]) + np.repeat(at[lead] - offsets[:-1], n_words)
-                text, places = joined(data, starts[which], ends[which])
-                packed = strings(text, places[offsets])
-                yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(ids[rows]), pa.array(text_keys[rows]), pa.array(begin[lead]), pa.array(np.where(alone, 0, sizes)), packed], [x.split()[0] for x in RUNS.split(", ")])
+                columns = [bucket, np.where(alone, minimisers[lead], 0).astype(np.uint64).view(np.int64), ids[rows], text_keys[rows], begin[lead], np.where(alone, 0, sizes)]
+                # The words of the runs that travel, one run behind the other, some of them at a time.
+                n_bytes = np.where(n_words > 0, ends[at[lead] + np.maximum(1, n_words) - 1] - starts[at[lead]], 0)
+                parts = np.cumsum(n_bytes) // PACK_BYTES
+                for part in np.split(np.arange(len(lead)), np.flatnonzero(np.diff(parts)) + 1):
+                    offsets = np.append(0, np.cumsum(n_words[part]))
+                    which = np.arange(offsets[-1]) + np.repeat(at[lead[part]] - offsets[:-1], n_words[part])
+                    text, places = joined(data, starts[which], ends[which])
+                    yield pa.RecordBatch.from_arrays([*(pa.array(x[part]) for x in columns), strings(text, places[offsets])], names)
 
     return docs.mapInArrow(send, RUNS)
 
@@ -150,14 +161,15 @@ def repeated_runs(sent: DataFrame, window: int) -> DataFrame:
     """Runs of windows that also start earlier: doc_id, text_key, start, n_windows."""
 
     def judge(held: pa.Table) -> pa.RecordBatch:
-        buckets, ids, keys, begin, sizes = (held[x].to_numpy() for x in ("bucket", "doc_id", "text_key", "start", "n_windows"))
+        buckets, minimisers, ids, keys, begin, sizes = (held[x].to_numpy() for x in ("bucket", "minimiser", "doc_id", "text_key", "start", "n_windows"))
         _, data, offsets = next(slices(held["packed"], 1 << 62))
         starts, ends, first = words(data, offsets, NOT_SPACE)
         known, alone = np.flatnonzero((np.diff(first) == 0) & (sizes > 0)), np.flatnonzero(sizes == 0)
         at = whole_windows(first, window)
         rows = text_of(first, at)
         place = np.append(begin[rows] + at - first[rows], begin[alone])
-        hashes = np.append(window_hashes(span_hashes(data, starts, ends), window)[at], buckets[alone].view(np.uint64))
+        # Windows that travel alone are the same if both their hashes and their minimisers are.
+        hashes = np.append(window_hashes(span_hashes(data, starts, ends), window)[at], buckets[alone].view(np.uint64) ^ mix(minimisers[alone].view(np.uint64)))
         rows = np.append(rows, alone)
         copies = np.flatnonzero(later_copies(hashes, ids[rows], place))
         firsts, n = _runs(rows[copies], place[copies] - np.arange(len(copies)))
@@ -169,7 +181,7 @@ def repeated_runs(sent: DataFrame, window: int) -> DataFrame:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             buckets = batch.column("bucket").to_numpy()
-            if sum(x.nbytes for x in held) >= GROUP_BYTES and buckets[-1] != held[0].column("bucket")[0].as_py():
+            if sum(x.nbytes for x in held) >= PACK_BYTES and buckets[-1] != held[0].column("bucket")[0].as_py():
                 cut = int(np.searchsorted(buckets, buckets[-1]))
                 if cut or held[-1].column("bucket")[-1].as_py() != buckets[0]:
                     yield judge(pa.Table.from_batches([*held, batch.slice(0, cut)]))
@@ -188,7 +200,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, run: int = RUN_
     or earlier in the same one; windows are judged on the texts as given. Null texts have no words,
     a null doc_id counts as the smallest, and rows that repeat both id and text are one document:
     neither is earlier than the other.
-    Windows are compared by 64-bit hashes of their words.
+    Windows are compared by 64-bit hashes of their words, and only with others of the same minimiser.
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     sent = super_kmers(keyed, shared_minimisers(keyed, window, run), window, run)

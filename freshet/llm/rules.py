@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.storage import table
+from freshet.llm.storage import hash_filter, table
 from freshet.llm.text import NOT_SPACE, by_text, covered, mix, recurring, slices, span_hashes, text_of, whole_windows, window_hashes, words
 
 #: Buckets of hashed runs.
@@ -134,8 +134,19 @@ def passing(docs: DataFrame, ratios: np.ndarray, least_ratio: float = LEAST_RATI
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """All documents labelled as good."""
-    return docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    """doc_id and text of all documents labelled as good.
+
+    A filter leaves out most others where they are read, so that their texts aren't moved.
+    """
+    good = labels.where("quality = 1").select(F.col("doc_id").cast("long"))
+    wanted = hash_filter(good.select(F.xxhash64("doc_id").alias("key")), "key")
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["doc_id", "text"]).filter(pa.array(wanted.passes(batch.column("key").to_numpy())))
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", F.xxhash64("doc_id"))
+    return rows.mapInArrow(likely, "doc_id long, text string").join(good.hint("merge"), "doc_id", "left_semi")
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

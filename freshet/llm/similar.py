@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.llm.components import components
-from freshet.llm.storage import hash_filter, passes, stored, table
+from freshet.llm.storage import hash_filter, stored, table
 from freshet.llm.text import LOWER, NOT_SPACE, mix, slices, span_hashes, whole_windows, window_hashes, words
 
 #: Percent of the union that the intersection of linked sets has at least, and words in a shingle.
@@ -282,7 +282,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, first = np.unique(batch.column("text_key").to_numpy(), return_index=True)
-            first = np.sort(first[passes(wanted, keys)])
+            first = np.sort(first[wanted.passes(keys)])
             if len(first):
                 chosen = batch.take(pa.array(first))
                 sets = [x.view(np.int64) for x in shingle_sets(chosen.column("text"), size)]

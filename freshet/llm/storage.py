@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,19 +35,31 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda x: use(x))[0]
 
 
-#: Bits of a filter of hashes that tasks hold their rows against before a shuffle; its size is fixed.
-FILTER_BITS = 24
+#: Bits of a hash's place in a filter at least and at most, and bits more than the number of hashes in it has.
+FILTER_BITS, MOST_FILTER_BITS, SPARE_BITS = 24, 29, 4
 
 
-def hash_filter(df: DataFrame, column: str) -> np.ndarray:
-    """A bit for the upper FILTER_BITS of each 64-bit hash in a column; rows without theirs can't match."""
-    slots = df.select(F.shiftrightunsigned(column, 64 - FILTER_BITS).alias("slot"))
-    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
-    out = np.zeros((1 << FILTER_BITS) // 64, np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little")
+class HashFilter(NamedTuple):
+    """A bit for the upper `bits` bits of each hash of a set; hashes without theirs are not in it.
+
+    Tasks hold their rows against it before a shuffle. It grows with the set up to 64 MB; larger sets
+    let more rows through that an exact comparison then drops.
+    """
+
+    words: np.ndarray
+    bits: int
 
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        """Which hashes may be in the set."""
+        slot = hashes.view(np.uint64) >> np.uint64(64 - self.bits)
+        return (self.words[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes may be in the column that the filter was made of."""
-    return bits[hashes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)].view(bool)
+
+def hash_filter(df: DataFrame, column: str) -> HashFilter:
+    """The filter of a column of 64-bit hashes."""
+    bits = min(MOST_FILTER_BITS, max(FILTER_BITS, df.count().bit_length() + SPARE_BITS))
+    slots = df.select(F.shiftrightunsigned(column, 64 - bits).alias("slot"))
+    words = slots.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")).toArrow()
+    out = np.zeros((1 << bits) // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return HashFilter(out.view(np.uint64), bits)

@@ -152,8 +152,9 @@ def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     sizes = ends - starts + 1
     at = np.zeros(len(starts) + 1, np.int64)
     np.cumsum(sizes, out=at[1:])
-    where = np.arange(at[-1]) + np.repeat(starts - at[:-1], sizes)
-    out = np.append(data, np.uint8(0x20))[where]
+    begin, end = (int(starts.min()), int(ends.max())) if len(starts) else (0, 0)
+    where = np.arange(at[-1]) + np.repeat(starts - begin - at[:-1], sizes)
+    out = np.append(data[begin:end], np.uint8(0x20))[where]
     out[at[1:] - 1] = 0x20
     return out, at
 

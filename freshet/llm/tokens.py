@@ -31,6 +31,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with an empty cache, whose memory is taken up as it fills."""
         self.keys = np.zeros(CACHE_SLOTS, np.uint64)
         self.sizes = np.zeros(CACHE_SLOTS, np.uint8)
         self.ids = np.zeros((CACHE_SLOTS, CACHE_WIDTH), np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)

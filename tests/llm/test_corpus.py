@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from freshet.llm import decontamination, language, packing, quality, repeats, rules, secrets, similar, token_files, urls
+from freshet.llm import decontamination, language, packing, quality, repeats, rules, secrets, similar, storage, token_files, urls
 from freshet.llm.components import components
 from freshet.llm.tokens import vocabulary
 from freshet.llm.wavelet import WaveletMatrix
@@ -264,3 +264,11 @@ def test_quality_on_held_out_texts(spark, none):
     assert [found[i]["predicted"] for i in range(50)] == [label for _, label in rows[150:]]
     assert 0 <= found[99]["score"] <= 1
     assert quality.scored(none, quality.fit(none.selectExpr("text", "1 as label"))).count() == 0
+
+
+def test_repeats_are_found_with_tiny_filters_and_parts(docs, monkeypatch):
+    expected = sorted(map(tuple, repeats.without_repeats(docs).drop("kept").collect()), key=str)
+    monkeypatch.setattr(storage, "MOST_FILTER_BITS", 6)
+    for name, value in {"GROUP_BYTES": 4000, "PACK_BYTES": 500, "BUCKET_WINDOWS": 3}.items():
+        monkeypatch.setattr(repeats, name, value)
+    assert sorted(map(tuple, repeats.without_repeats(docs).drop("kept").collect()), key=str) == expected
