@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from freshet.llm.storage import hash_filter, table
 from freshet.llm.text import NOT_SPACE, by_text, covered, mix, recurring, slices, span_hashes, text_of, whole_windows, window_hashes, words
+from freshet.llm.vectors import lists
 
-#: Buckets of hashed runs.
-BUCKETS = 1 << 16
+#: Buckets of hashed runs, and those that are summed up in one row.
+BUCKETS, ROW = 1 << 16, 64
 
 #: Least mean log-likelihood ratio of a document that is kept. Trusted text scores about 0.
 LEAST_RATIO = -0.5
@@ -46,13 +47,15 @@ def run_counts(docs: DataFrame) -> np.ndarray:
             for _, data, _ in slices(batch.column("text")):
                 if len(data) > 2:
                     total += np.bincount(_runs(data), minlength=BUCKETS)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
-
-    out = np.zeros(BUCKETS)
-    for row in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        out[row["bucket"]] = row["n"]
-    return out
+        counts = total.reshape(-1, ROW)
+        found = np.flatnonzero(counts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(found), lists(counts[found])], ["row", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "row long, n array<long>").groupBy("row").agg(*(F.sum(F.get("n", F.lit(i))) for i in range(ROW)))
+    out = np.zeros((BUCKETS // ROW, ROW))
+    for row, *n in sums.collect():
+        out[row] = n
+    return out.ravel()
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:

@@ -5,10 +5,12 @@ Everything is a column expression over one text, so the scan neither shuffles no
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.llm.storage import bound, table
+from freshet.llm.storage import TOGETHER, bound, running, table
 
 #: Strong patterns, the group whose length decides, and its least length.
 STRONG = {
@@ -41,19 +43,24 @@ def matches(text: Column, kind: str, rank: int, pattern: str, group: int = 0, le
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.char_length).alias("part"),
     )
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(x["part"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def spans(found: Column) -> Column:
+        ends = running(found, F.lit(0), lambda at, x: at + x["gap"] + F.coalesce(x["size"], F.lit(0)), "int")
+        placed = F.zip_with(found, ends, lambda x, end: F.struct(x["part"].alias("part"), (end - x["size"]).alias("start"), end.alias("end")))
+        kept = F.filter(placed, lambda x: x["part"] >= least)
+        return F.transform(kept, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind")))
+
+    return F.when(text.rlike(pattern), bound(found, spans)).otherwise(F.array().cast(SPAN))
 
-    none = F.array().cast(SPAN)
-    spans = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
 
+def _beside(parts: Column, chosen: Callable[[Column], Column], scope: int) -> Column:
+    """For each of the parts, in order of start, whether a chosen one lies less than `scope` characters away.
 
-def _near(a: Column, b: Column, scope: int) -> Column:
-    return (a["start"] - scope < b["end"]) & (b["start"] - scope < a["end"])
+    Of those before it, only the last end counts, and of those behind it only the first start.
+    """
+    before = running(parts, F.lit(-(1 << 30)), lambda end, x: F.when(chosen(x), F.greatest(end, x["end"])).otherwise(end), "int")
+    behind = F.reverse(running(F.reverse(parts), F.lit(1 << 30), lambda start, x: F.when(chosen(x), F.least(start, x["start"])).otherwise(start), "int"))
+    reach = F.arrays_zip(before.alias("before"), behind.alias("behind"))
+    return F.zip_with(parts, reach, lambda x, y: (y["before"] > x["start"] - scope) | (y["behind"] < x["end"] + scope))
 
 
 def with_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -67,21 +74,27 @@ def with_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     strong = F.concat(*(matches(text, kind, rank, *rule) for rank, (kind, rule) in enumerate(STRONG.items())))
     weak = F.concat(*(matches(text, kind, rank, pattern) for rank, (kind, pattern) in enumerate(WEAK.items(), len(STRONG))))
-    identifier, key = ("access", "identifier"), ("assign", "hex", "key")
 
-    def linked(parts: Column) -> Column:
-        def beside(x: Column, kinds: tuple[str, ...]) -> Column:
-            return F.exists(parts, lambda y: y["kind"].isin(*kinds) & _near(x, y, scope))
+    def is_strong(x: Column) -> Column:
+        return x["rank"] < len(STRONG)
 
-        return F.filter(parts, lambda x: (x["rank"] >= len(STRONG)) & ((x["kind"] == "identifier") | beside(x, identifier)) & ((x["kind"] == "key") | beside(x, key)))
+    def apart(parts: Column) -> Column:
+        """Without the weak parts that overlap a strong one."""
+        tested = F.arrays_zip(parts.alias("part"), _beside(parts, is_strong, 0).alias("covered"))
+        return F.transform(F.filter(tested, lambda x: is_strong(x["part"]) | ~x["covered"]), lambda x: x["part"])
 
-    def both(found: Column) -> Column:
-        own = F.filter(found["weak"], lambda x: ~F.exists(found["strong"], lambda y: _near(x, y, 0)))
-        more = bound(F.concat(found["strong"], own), linked)
-        return F.struct(found["strong"].alias("strong"), F.array_sort(F.concat(found["strong"], more)).alias("all"))
+    def linked(parts: Column) -> Column:
+        """Without the weak parts that lack a complement."""
+        by_identifier = _beside(parts, lambda x: x["kind"].isin("access", "identifier"), scope)
+        by_key = _beside(parts, lambda x: x["kind"].isin("assign", "hex", "key"), scope)
+        tested = F.arrays_zip(parts.alias("part"), by_identifier.alias("by_identifier"), by_key.alias("by_key"))
+        return F.transform(F.filter(tested, lambda x: is_strong(x["part"]) | (x["by_identifier"] & x["by_key"])), lambda x: x["part"])
+
+    def both(parts: Column) -> Column:
+        weak_too = F.exists(parts, lambda x: ~is_strong(x))
+        return F.struct(F.filter(parts, is_strong).alias("strong"), F.when(weak_too, bound(apart(parts), linked)).otherwise(parts).alias("all"))
 
-    found = bound(F.struct(F.array_sort(strong).alias("strong"), weak.alias("weak")), both)
-    docs = docs.withColumn("found_spans", found)
+    docs = docs.withColumn("found_spans", bound(F.array_sort(F.concat(strong, weak)), both))
     return docs.withColumns({"strong_spans": F.col("found_spans.strong"), "all_spans": F.col("found_spans.all")}).drop("found_spans")
 
 
@@ -90,20 +103,39 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """The text with `[secret]` for each span; of spans that overlap, for the first."""
+
+    def cuts(spans: Column) -> Column:
+        """Where each text between spans begins and ends; the last has no end."""
+        ends = running(spans, F.lit(0), lambda end, x: F.greatest(end, x["end"]), "int")
+        begins = F.concat(F.array(F.lit(0)), ends)
+        return F.zip_with(begins, F.transform(spans, lambda x: x["start"]), lambda a, b: F.struct(a.alias("begin"), b.alias("end")))
+
+    def part(cuts: Column) -> Column:
+        """Finding a place in a text takes time in proportion to what lies before, so the text of some cuts is copied first."""
+        first, last = cuts[0]["begin"], F.element_at(cuts, -1)["end"]
+        copied = F.substring(text, first + 1, F.when(last.isNull(), F.char_length(text)).otherwise(F.greatest(F.lit(0), last - first)))
+
+        def piece(copied: Column, x: Column) -> Column:
+            between = F.substring(copied, x["begin"] - first + 1, F.coalesce(x["end"] - x["begin"], F.char_length(copied)))
+            return F.when(x["end"].isNull(), between).when(x["end"] >= x["begin"], F.concat(between, F.lit("[secret]"))).otherwise("")
+
+        return bound(copied, lambda copied: F.array_join(F.transform(cuts, lambda x: piece(copied, x)), ""))
+
+    def parts(cuts: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(cuts) - 1) / TOGETHER).cast("int"))
+        return F.array_join(F.transform(numbers, lambda i: bound(F.slice(cuts, i * TOGETHER + 1, F.lit(TOGETHER)), part)), "")
+
+    return bound(bound(spans, cuts), parts)
+
+
 def redacted(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The documents with each secret replaced by `[secret]`; all columns stay, others are untouched."""
-    columns, text = docs.columns, F.coalesce("text", F.lit(""))
-
-    def step(state: Column, x: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, x["start"] - state["at"])
-        out = F.when(x["start"] >= state["at"], F.concat(state["out"], between, F.lit("[secret]"))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("all_spans", start, step, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.char_length(text))))
-    found = with_spans(docs.select(F.struct(*columns).alias("row"), "text"), scope)
-    clean = F.when(F.size("all_spans") > 0, clean).otherwise(F.col("text"))
-    return found.select(*(clean.alias(x) if x == "text" else F.col("row")[x].alias(x) for x in columns))
+    columns = docs.columns
+    found = with_spans(docs.select(F.struct(*(F.col(f"`{x}`") for x in columns)).alias("row"), "text"), scope)
+    text = F.when(F.size("all_spans") > 0, _without(F.col("text"), F.col("all_spans"))).otherwise(F.col("text"))
+    return found.select(*(text.alias(x) if x == "text" else F.col("row").getField(x).alias(x) for x in columns))
 
 
 def secret_report(docs: DataFrame, scope: int = SCOPE) -> DataFrame:

@@ -35,6 +35,30 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda x: use(x))[0]
 
 
+#: Elements that `running` folds at once.
+TOGETHER = 256
+
+
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The state, of the SQL type `kind`, after each element of an array, where step(state, element) is the next one.
+
+    An array that grows in a fold is copied at every step; folding some elements at a time keeps the copies short.
+    """
+
+    def fold(inputs: Column, before: Column, out: str, use: Callable[[Column, Column], Column], last: Callable[[Column], Column]) -> Column:
+        def grow(state: Column, x: Column) -> Column:
+            return bound(use(state["last"], x), lambda new: F.struct(last(new).alias("last"), F.concat(state["out"], F.array(new)).alias("out")))
+
+        return F.aggregate(inputs, F.struct(before.cast(kind).alias("last"), F.array().cast(out).alias("out")), grow, lambda x: x["out"])
+
+    def part(before: Column, i: Column) -> Column:
+        return fold(F.slice(values, i * TOGETHER + 1, F.lit(TOGETHER)), before, f"array<{kind}>", lambda state, x: step(state, x).cast(kind), lambda new: new)
+
+    parts = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / TOGETHER).cast("int"))
+    states = F.flatten(fold(parts, start, f"array<array<{kind}>>", part, lambda new: F.element_at(new, -1)))
+    return F.when(F.size(values) > 0, states).otherwise(F.array().cast(f"array<{kind}>"))
+
+
 #: Bits of a hash's place in a filter at least and at most, and bits more than the number of hashes in it has.
 FILTER_BITS, MOST_FILTER_BITS, SPARE_BITS = 24, 29, 4
 

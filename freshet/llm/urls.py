@@ -82,11 +82,12 @@ def gram_buckets(host: Column, path: Column) -> Column:
     """The distinct buckets of the n-grams of host and path, which count apart."""
 
     def grams(mark: str, text: Column, n: int) -> Column:
-        def of(text: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(text) - n + 1))
-            return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.lit(mark), F.substring(text, i, F.lit(n))), F.lit(BUCKETS)).cast("int"))
+        def of(characters: Column) -> Column:
+            starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(characters) - n))
+            gram = lambda i: F.concat(*(F.coalesce(F.get(characters, i + k), F.lit("")) for k in range(n)))
+            return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.lit(mark), gram(i)), F.lit(BUCKETS)).cast("int"))
 
-        return bound(text, of)
+        return bound(F.split(text, ""), of)
 
     sides = [grams(mark, F.concat(F.lit(mark), text), n) for mark, text in (("^", host), ("/", path)) for n in GRAMS]
     return F.array_distinct(F.concat(*sides))

@@ -272,3 +272,37 @@ def test_repeats_are_found_with_tiny_filters_and_parts(docs, monkeypatch):
     for name, value in {"GROUP_BYTES": 4000, "PACK_BYTES": 500, "BUCKET_WINDOWS": 3}.items():
         monkeypatch.setattr(repeats, name, value)
     assert sorted(map(tuple, repeats.without_repeats(docs).drop("kept").collect()), key=str) == expected
+
+
+def test_secrets_in_long_texts_are_found_in_one_pass(spark):
+    parts = ["login: someone ", "http://site.example/a ", "AbC123xyz456QWErty789 ", "x" * 300 + " ", "password = hunter22 "]
+    rng = random.Random(6)
+    chosen = [rng.choice(parts) for _ in range(900)]
+    text = "".join(chosen)
+    found = secrets.secret_report(spark.createDataFrame([(1, text, 0)], "doc_id long, text string, `a.b` int")).first()
+    kinds = {"login": "identifier", "http:": "endpoint", "AbC12": "key", "passw": "assign"}
+    places, at = [], 0
+    for part in chosen:
+        if kind := kinds.get(part[:5]):
+            places.append((at, at + len(part) - 1, kind))
+        at += len(part)
+    beside = lambda a, *wanted: any(k in wanted and s - 200 < a[1] and a[0] - 200 < e for s, e, k in places)
+    kept = [p for p in places if p[2] == "assign" or ((p[2] == "identifier" or beside(p, "identifier")) and (p[2] == "key" or beside(p, "key", "assign")))]
+    assert found["spans"] == ",".join(f"{kind}:{a}:{b}" for a, b, kind in kept)
+    clean = secrets.redacted(spark.createDataFrame([(1, text, 0)], "doc_id long, text string, `a.b` int")).first()
+    expected, end = "", 0
+    for a, b, _ in kept:
+        expected, end = expected + text[end:a] + "[secret]", b
+    assert clean["text"] == expected + text[end:] and clean["a.b"] == 0
+
+
+def test_rules_reject_a_document_unlike_trusted_ones(spark):
+    rng = random.Random(8)
+    plain = [" ".join(rng.choices("the river ran over old stones and under a small bridge near our house".split(), k=60)) for _ in range(60)]
+    noisy = [" ".join(rng.choices("Zx9q @@1 wWw7 0k3 KLIK!! xXx 44z7 qQq".split(), k=60)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(plain + noisy)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(30)] + [(70, 0)], "doc_id long, quality int")
+    trusted = rules.trusted_documents(docs, labels)
+    assert {r["doc_id"] for r in trusted.collect()} == set(range(30))
+    verdicts = rules.judged(docs, rules.log_ratios(docs, trusted)).where("not base_failed").collect()
+    assert len(verdicts) > 60 and all(r["kept"] == (r["doc_id"] < 60) for r in verdicts)
