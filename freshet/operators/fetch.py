@@ -26,7 +26,7 @@ from .search import DEFAULT_EXCLUDED_SITES
 from .sizing import broadcast_if_small
 
 REQUEST_FIELDS = ("request_id", "run_id", "title_idx", "location_idx", "search_title",
-                  "search_location", "search_phrase", "sites", "hours_old", "results_wanted")
+                  "search_location", "country", "search_phrase", "sites", "hours_old", "results_wanted")
 
 Fetch = Callable[[dict], Sequence[dict]]
 
@@ -35,12 +35,12 @@ def request_table(requests: DataFrame, titles: DataFrame, locations: DataFrame,
                   exclude: Sequence[str] = DEFAULT_EXCLUDED_SITES) -> DataFrame:
     """Requests with their configured terms, phrase, and the excluded boards removed."""
     t = broadcast_if_small(titles.select("title_idx", "search_title"))
-    loc = broadcast_if_small(locations.select("location_idx", "search_location"))
+    loc = broadcast_if_small(locations.select("location_idx", "search_location", "country"))
     req = requests.join(t, "title_idx", "left").join(loc, "location_idx", "left")
     excluded = F.array(*[F.lit(s) for s in exclude])
     return req.select(
         "request_id", "run_id", "title_idx", "location_idx", "search_title", "search_location",
-        search_phrase(F.col("search_title"), F.col("search_location"),
+        "country", search_phrase(F.col("search_title"), F.col("search_location"),
                       F.col("hours_old")).alias("search_phrase"),
         F.array_except("sites", excluded).alias("sites"), "hours_old", "results_wanted")
 
@@ -63,21 +63,18 @@ def fetch_searches(requests: DataFrame, fetch: Fetch, posting_schema: StructType
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for req in batch.to_dict("records"):
                 if req.get("sites") is not None and not isinstance(req["sites"], list):
                     req["sites"] = list(req["sites"])
                 ids = {k: req[k] for k in ("request_id", "run_id", "title_idx", "location_idx")}
                 try:
-                    found = list(fetch(req) or [])
+                    out = [{**ids, "row_pos": pos, **{n: posting.get(n) for n in names}, "error": None}
+                           for pos, posting in enumerate(fetch(req) or [])]
                 except Exception as exc:
-                    out.append({**ids, "row_pos": None, **{n: None for n in names},
-                                "error": f"{type(exc).__name__}: {exc}"})
-                    continue
-                for pos, posting in enumerate(found):
-                    out.append({**ids, "row_pos": pos, **{n: posting.get(n) for n in names},
-                                "error": None})
-            yield pd.DataFrame(out, columns=out_cols)
+                    out = [{**ids, "row_pos": None, **{n: None for n in names},
+                            "error": f"{type(exc).__name__}: {exc}"}]
+                if out:
+                    yield pd.DataFrame(out, columns=out_cols)
 
     return requests.repartition(partitions).mapInPandas(call, out_schema)
 

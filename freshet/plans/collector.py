@@ -90,7 +90,7 @@ def seed_history(state: CollectorState, t: Tables, before: DataFrame) -> None:
     Where a run landed late, the pieces of the runs after it are worked out again.
     """
     store = state.ledger
-    if not exists(state.spark, store.seed_path):
+    if not store.has_seed():
         store.write_seed(t.seen)
     missing = before.join(store.known_runs(), "run_id", "left_anti")
     first = missing.agg(F.min(history.run_order()).alias("first")).first()["first"]

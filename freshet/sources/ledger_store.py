@@ -5,7 +5,8 @@ Layout below the store's root:
 * ``seed/``            keys known before the first run (``run_id`` null)
 * ``runs/run_id=N/``   the keys run ``N`` added; written once per run
 * ``manifest/``        a row per run whose piece is written, added last; ``published`` tells
-                       whether its new-postings snapshot is written too
+                       whether its new-postings snapshot is written too. A row without a
+                       run says that the seed is written
 
 A run's piece is written by overwriting exactly its own partition folder, so a
 retried run replaces, never duplicates, its entries; the manifest entry is
@@ -21,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .layout import write_partitioned
+from .layout import exists, write_partitioned
 
 KEY = "job_url"
 PIECE_SCHEMA = "job_url string"
@@ -54,11 +55,19 @@ class LedgerStore:
     def write_seed(self, keys: DataFrame) -> None:
         """Write the keys known before the first run (distinct, non-null).
 
-        The other folders come first, so a store with a seed is complete.
+        The manifest entry comes last: a seed without it was cut off and is written again.
         """
         self._ensure_runs_folder()
         (keys.select(KEY).where(F.col(KEY).isNotNull()).distinct()
          .write.mode("overwrite").parquet(self.seed_path))
+        entry = [(None, self.seed().count(), False, dt.datetime.now())]
+        (self.spark.createDataFrame(entry, MANIFEST_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self.manifest_path))
+
+    def has_seed(self) -> bool:
+        """Whether the seed was written to its end."""
+        return (exists(self.spark, self.manifest_path)
+                and self._manifest().where("run_id is null").limit(1).count() > 0)
 
     def _ensure_runs_folder(self) -> None:
         empty = self.spark.createDataFrame([], ENTRY_SCHEMA)
@@ -136,7 +145,7 @@ class LedgerStore:
 
     def known_runs(self) -> DataFrame:
         """Runs whose keys the ledger holds."""
-        return self._manifest().select("run_id").distinct()
+        return self._manifest().where("run_id is not null").select("run_id").distinct()
 
     def completed_runs(self) -> DataFrame:
         """Runs whose keys and new-postings snapshot are both written."""

@@ -88,7 +88,7 @@ class HitStreamJob:
         if self._started:
             return
         spark = self.state.spark
-        if not exists(spark, self.ledger.seed_path):
+        if not self.ledger.has_seed():
             empty = spark.createDataFrame([], self.schema)
             for path in (self.state.cleaned, self.state.published):
                 empty.write.mode("append").partitionBy("run_id").parquet(path)
