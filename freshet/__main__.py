@@ -24,11 +24,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from . import session
-from .plans import (approx, cleaning, collector, history, keys, searching, snapshots,
-                    streams)
+from .plans import (approx, catch_up, cleaning, collector, coverage, history, keys, searching,
+                    snapshots, streams, versions)
 from .sources.csv_io import write_snapshot
 
-MODULES = (cleaning, history, keys, searching, snapshots, collector, streams, approx)
+MODULES = (cleaning, history, keys, searching, coverage, snapshots, versions, collector, catch_up,
+           streams, approx)
 
 
 def jobs() -> dict:
