@@ -12,6 +12,9 @@ from freshet.llm.text import slices, span_hashes
 #: Distinct words that a Python worker remembers, and the longest remembered encoding.
 CACHE_SLOTS, CACHE_WIDTH = 1 << 22, 8
 
+#: Words encoded at once; the tokenizer's own results take many times the memory of the ids.
+WORDS_TOGETHER = 2048
+
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that TOKENIZER_DIR names."""
@@ -28,6 +31,8 @@ class Encoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task on every core already; threads of the tokenizer only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -40,9 +45,12 @@ class Encoder:
         self.ids = np.zeros((CACHE_SLOTS, CACHE_WIDTH), np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
 
     def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
-        raw = data.tobytes()
-        texts = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        raw, out = data.tobytes(), []
+        for i in range(0, len(starts), WORDS_TOGETHER):
+            part = slice(i, i + WORDS_TOGETHER)
+            texts = [raw[a:b].decode() for a, b in zip(starts[part].tolist(), ends[part].tolist(), strict=True)]
+            out += [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return out
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the offsets of each text's ids."""
