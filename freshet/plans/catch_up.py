@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +15,8 @@ from ..sources.tables import Tables
 from . import searching, snapshots
 from .collector import CollectorState
 
-#: Microseconds of a day, and empty snapshots written at a time.
-DAY, WRITES = 86_400_000_000, 8
+#: Microseconds of a day.
+DAY = 86_400_000_000
 
 
 def daily_answers(t: Tables, first: dt.datetime, last: dt.datetime, hours: int, cap: int) -> DataFrame:
@@ -67,10 +66,7 @@ def catch_up_days(spark: SparkSession, root: str, first: dt.datetime = dt.dateti
     published = spark.read.schema(cleaned.schema).parquet(f"{state.path}/new").where(F.col("as_of").between(start, end))
     # A day on which everything was known has an empty snapshot; it replaces that of an earlier attempt.
     kept = published.join(new.select("run_id").distinct(), "run_id", "left_semi")
-    none = spark.createDataFrame([], cleaned.drop("run_id").schema).coalesce(1)
-    idle = [state.new_path(r["run_id"]) for r in runs.join(new.select("run_id").distinct(), "run_id", "left_anti").collect()]
-    with ThreadPoolExecutor(WRITES) as pool:
-        list(pool.map(lambda path: none.write.mode("overwrite").parquet(path), idle))
+    state.write_idle(runs.join(new.select("run_id").distinct(), "run_id", "left_anti"), cleaned.schema)
     state.ledger.write_pieces(kept.select("job_url", "run_id"), runs)
     state.ledger.mark_written(runs, published=True)
     return published.select("as_of", *searching.ANSWER_COLUMNS)

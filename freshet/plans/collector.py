@@ -5,6 +5,7 @@ root unless the caller passes one):
 
 * ``raw/run_id=N/``  the cleaned hits of run N (its raw snapshot)
 * ``new/run_id=N/``  the rows run N published (its new-postings snapshot)
+* ``answers/``, ``reports/``  what the searches of a run found, and its counts and preview
 * ``ledger/``        a :class:`~freshet.sources.ledger_store.LedgerStore`
 
 A run writes its raw snapshot, then its new-postings snapshot, then its ledger
@@ -18,10 +19,12 @@ wrote, which also cuts the lineage between steps.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import clean, history, ledger, search
 from ..session import new_state_dir
@@ -32,6 +35,9 @@ from . import history as history_sql
 from . import searching, snapshots
 from .common import HIT_COLUMNS, last_run_id
 
+# Empty snapshots written at a time.
+WRITES = 8
+
 
 @dataclass
 class RunState:
@@ -63,6 +69,16 @@ class CollectorState:
                         piece=exists(self.spark, self.ledger.piece_path(run_id)),
                         complete=complete)
 
+    def write_idle(self, idle: DataFrame, schema: StructType) -> None:
+        """An empty new-postings snapshot for each of the runs, which published nothing.
+
+        It replaces that of an earlier attempt.
+        """
+        none = self.spark.createDataFrame([], StructType([x for x in schema if x.name != "run_id"])).coalesce(1)
+        paths = [self.new_path(r["run_id"]) for r in idle.select("run_id").collect()]
+        with ThreadPoolExecutor(WRITES) as pool:
+            list(pool.map(lambda path: none.write.mode("overwrite").parquet(path), paths))
+
     def read_raw(self, run_id: int, schema) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.raw_path(run_id))
 
@@ -205,7 +221,8 @@ def replay_into(state: CollectorState, t: Tables) -> DataFrame:
     state.ledger.write_seed(t.seen)
     published = history.replay(t.hits, t.runs, t.seen).select(*HIT_COLUMNS)
     write_partitioned(published, f"{state.path}/new", ("run_id",), ("job_url",), dynamic=False)
-    written = state.read_all_new(t.hits.select(*HIT_COLUMNS).schema).select(*HIT_COLUMNS)
+    written = state.read_all_new(published.schema).select(*HIT_COLUMNS)
+    state.write_idle(t.runs.join(written.select("run_id").distinct(), "run_id", "left_anti"), published.schema)
     state.ledger.write_pieces(written, t.runs)
     state.ledger.mark_written(t.runs, published=True)
     return written
@@ -288,16 +305,14 @@ def collector_run(spark: SparkSession, root: str, hours: int,
 
     Order of writes: the rebuilt ledger, the raw snapshot, the new-postings
     snapshot (also when empty), then the run's ledger piece. Raises, writing
-    nothing, when no search matches. The report holds DataFrames: each search's
-    hits and status, the cleaning counts, and the ten newest rows.
+    nothing, when no search matches. The report is written below ``reports`` and holds
+    DataFrames: each search's hits and status, the cleaning counts, and the ten newest rows.
     """
     t = Tables(spark, root)
     run_id = int(as_of.strftime("%Y%m%d%H%M")) * 10_000 + hours
     grid = searching.grid(t)
-    hits = search.answer_searches(t.postings, grid, t.sites, as_of, hours, cap)
-    if hits.limit(1).count() == 0:
-        raise ValueError("no search matched any posting")
     state = CollectorState(spark, state_path or new_state_dir(spark, f"run-{hours}h"))
+    hits = searching.answers(t, as_of, hours, cap, f"{state.path}/answers/run_id={run_id}")
     state.ledger.write_seed(snapshots.rebuilt_keys(t))
     cleaned = search.clean_answers(hits).select(*searching.ANSWER_COLUMNS)
     cleaned.write.mode("overwrite").parquet(state.raw_path(run_id))
@@ -306,35 +321,9 @@ def collector_run(spark: SparkSession, root: str, hours: int,
     new.write.mode("overwrite").parquet(state.new_path(run_id))
     published = state.spark.read.parquet(state.new_path(run_id))
     state.ledger.write_piece(run_id, published)
-    report = {"run_id": run_id, "state": state.path,
-              "searches": search_outcomes(grid, hits),
-              "cleaning": answer_cleaning_counts(hits, raw),
-              "preview": search.rank_snapshot(raw).where(F.col("newest_rank") <= 10)}
-    return published.select(*searching.ANSWER_COLUMNS), report
-
-
-def search_outcomes(grid: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per configured search: rows it returned and 'found' or 'empty'."""
-    counts = hits.groupBy("title_idx", "location_idx").agg(F.count(F.lit(1)).alias("hits"))
-    found = F.coalesce(F.col("hits"), F.lit(0).cast("bigint"))
-    return (grid.select("title_idx", "location_idx", "search_title", "search_location")
-            .join(counts, ["title_idx", "location_idx"], "left")
-            .select("title_idx", "location_idx", "search_title", "search_location",
-                    found.alias("hits"),
-                    F.when(found > 0, "found").otherwise("empty").alias("status")))
-
-
-def answer_cleaning_counts(hits: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Rows in, duplicate URLs removed, undated first copies removed, rows kept.
-
-    Distinct URLs count all null URLs as one value, as keep-first groups them.
-    """
-    kept = cleaned.agg(F.count(F.lit(1))).scalar()
-    firsts = (F.count_distinct("job_url")
-              + F.coalesce(F.max(F.col("job_url").isNull().cast("int")), F.lit(0)))
-    counts = hits.agg(F.count(F.lit(1)).alias("rows_in"), firsts.alias("firsts"))
-    return counts.select("rows_in", (F.col("rows_in") - F.col("firsts")).alias("duplicates"),
-                         (F.col("firsts") - kept).alias("undated"), kept.alias("kept"))
+    report = searching.written_report(grid, hits, search.rank_snapshot(raw),
+                                      f"{state.path}/reports/run_id={run_id}")
+    return published.select(*searching.ANSWER_COLUMNS), {"run_id": run_id, "state": state.path, **report}
 
 
 def run_last_day(spark: SparkSession, root: str, as_of: dt.datetime = searching.DEFAULT_AS_OF,

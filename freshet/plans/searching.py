@@ -4,6 +4,7 @@ reports on what the searches returned."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import new_snapshot_name, raw_snapshot_name, search_phrase
 from ..operators import search
 from ..operators.sizing import RUNS_MAX_ROWS, broadcast_if_small
+from ..session import new_state_dir
 from ..sources.tables import Tables
 from .common import HIT_COLUMNS, POSTING_COLUMNS
 
@@ -257,17 +259,65 @@ ANSWER_COLUMNS = ("title_idx", "location_idx", "search_title", "search_location"
                   *[c for c in POSTING_COLUMNS])
 
 
-def raw_snapshot(t: Tables, as_of: dt.datetime, hours: int, cap: int) -> DataFrame:
-    """One run answered from landed postings and cleaned, with ``newest_rank``."""
+def answers(t: Tables, as_of: dt.datetime, hours: int, cap: int, path: str) -> DataFrame:
+    """What all searches find in the landed postings, written to ``path`` and read back.
+
+    Raises, writing nothing, when no search matches.
+    """
     hits = search.answer_searches(t.postings, grid(t), t.sites, as_of, hours, cap)
-    return search.rank_snapshot(search.clean_answers(hits))
+    if hits.limit(1).count() == 0:
+        raise ValueError("no search matched any posting")
+    hits.write.mode("overwrite").parquet(path)
+    return t.spark.read.schema(hits.schema).parquet(path)
+
+
+def search_outcomes(grid: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per configured search: rows it returned and 'found' or 'empty'."""
+    counts = hits.groupBy("title_idx", "location_idx").agg(F.count(F.lit(1)).alias("hits"))
+    found = F.coalesce(F.col("hits"), F.lit(0).cast("bigint"))
+    return (grid.select("title_idx", "location_idx", "search_title", "search_location")
+            .join(counts, ["title_idx", "location_idx"], "left")
+            .select("title_idx", "location_idx", "search_title", "search_location",
+                    found.alias("hits"),
+                    F.when(found > 0, "found").otherwise("empty").alias("status")))
+
+
+def answer_cleaning_counts(hits: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Rows in, duplicate URLs removed, undated first copies removed, rows kept.
+
+    Distinct URLs count all null URLs as one value, as keep-first groups them.
+    """
+    kept = cleaned.agg(F.count(F.lit(1))).scalar()
+    firsts = (F.count_distinct("job_url")
+              + F.coalesce(F.max(F.col("job_url").isNull().cast("int")), F.lit(0)))
+    counts = hits.agg(F.count(F.lit(1)).alias("rows_in"), firsts.alias("firsts"))
+    return counts.select("rows_in", (F.col("rows_in") - F.col("firsts")).alias("duplicates"),
+                         (F.col("firsts") - kept).alias("undated"), kept.alias("kept"))
+
+
+def written_report(grid: DataFrame, hits: DataFrame, ranked: DataFrame, path: str) -> dict[str, DataFrame]:
+    """A run's report, each part written below ``path``: its searches, cleaning counts and ten newest rows."""
+    report = {"searches": search_outcomes(grid, hits), "cleaning": answer_cleaning_counts(hits, ranked),
+              "preview": ranked.where(F.col("newest_rank") <= 10)}
+    with ThreadPoolExecutor(len(report)) as pool:
+        list(pool.map(lambda x: x[1].coalesce(1).write.mode("overwrite").parquet(f"{path}/{x[0]}"), report.items()))
+    return {name: df.sparkSession.read.parquet(f"{path}/{name}") for name, df in report.items()}
 
 
 def search_to_raw_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                           hours: int = 24, cap: int = DEFAULT_CAP) -> DataFrame:
-    """The search stage alone: answer, merge, keep first per URL, drop undated, rank."""
-    snap = raw_snapshot(Tables(spark, root), as_of, hours, cap)
-    return snap.select(*ANSWER_COLUMNS, "newest_rank")
+                           hours: int = 24, cap: int = DEFAULT_CAP, state_path: str | None = None) -> DataFrame:
+    """The search stage alone: answer, merge, keep first per URL, drop undated, rank.
+
+    Writes ``answers``, the ``raw`` snapshot and the ``report`` below ``state_path`` (a new folder
+    unless given). Raises, writing nothing, when no search matches.
+    """
+    t, path = Tables(spark, root), state_path or new_state_dir(spark, "search")
+    hits = answers(t, as_of, hours, cap, f"{path}/answers")
+    snapshot = search.rank_snapshot(search.clean_answers(hits)).select(*ANSWER_COLUMNS, "newest_rank")
+    snapshot.write.mode("overwrite").parquet(f"{path}/raw")
+    raw = spark.read.parquet(f"{path}/raw")
+    written_report(grid(t), hits, raw, f"{path}/report")
+    return raw
 
 
 def answers_cte(hours: int) -> str:

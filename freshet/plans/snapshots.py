@@ -32,9 +32,17 @@ def _raw(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("folder") == snap.RAW_FOLDER)
 
 
-def snapshot_file_status(spark: SparkSession, root: str) -> DataFrame:
-    """Every file's status ('empty', 'malformed', 'no_key', 'ok'), rows and keys."""
-    return snap.file_status(parsed_files(Tables(spark, root)))
+def snapshot_file_status(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Every file's status ('empty', 'malformed', 'no_key', 'ok'), rows and keys.
+
+    Writes them to ``status`` below ``state_path`` (a new folder unless given), and the usable and
+    the quarantined files apart from each other.
+    """
+    path = state_path or new_state_dir(spark, "file-status")
+    snap.file_status(parsed_files(Tables(spark, root))).write.parquet(f"{path}/status")
+    status = spark.read.parquet(f"{path}/status")
+    quarantine(status, path)
+    return status
 
 
 def quarantine(status: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -98,50 +106,55 @@ def view_named_new(spark: SparkSession, root: str, file_id: int | None = None) -
     return snap.rows(one, columns=snap.LISTING_COLUMNS).select(*snap.LISTING_COLUMNS)
 
 
-def file_keys(parsed: DataFrame) -> DataFrame:
-    """``(file_id, job_url)`` for every non-null key of the given files."""
-    rows = snap.rows(parsed, columns=(snap.KEY,))
-    return rows.where(F.col(snap.KEY).isNotNull()).select("file_id", snap.KEY)
+def raw_file_keys(t: Tables, path: str) -> DataFrame:
+    """Every raw file's status and distinct keys, written to ``path``: files are parsed once."""
+    snap.file_keys(_raw(parsed_files(t))).write.parquet(path)
+    return t.spark.read.parquet(path)
+
+
+def _keys(files: DataFrame) -> DataFrame:
+    return files.select(F.explode("keys").alias(snap.KEY))
 
 
 def rebuilt_keys(t: Tables) -> DataFrame:
     """Distinct keys of every readable raw snapshot plus the old ledger."""
-    used = snap.usable(_raw(parsed_files(t)))
-    return ledger.union_keys(file_keys(used), t.seen)
+    return ledger.union_keys(_keys(snap.file_keys(_raw(parsed_files(t)))), t.seen)
+
+
+def key_sources(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """Distinct keys per usable file, in the old ledger, over all files and overall."""
+    per_file = files.where("status = 'ok'").select(F.lit("file").alias("kind"), "file_id", "file_name", "url_keys")
+    both = _keys(files).select(snap.KEY, F.lit(1).alias("filed"), F.lit(0).alias("known")).unionByName(
+        ledger.project_keys(seen).select(snap.KEY, F.lit(0).alias("filed"), F.lit(1).alias("known")))
+    keys = both.groupBy(snap.KEY).agg(F.max("filed").alias("filed"), F.max("known").alias("known"))
+    counts = keys.agg(F.count_if(F.col("known") == 1).alias("ledger"),
+                      F.count_if(F.col("filed") == 1).alias("all_files"), F.count("*").alias("total"))
+    totals = counts.unpivot([], ["ledger", "all_files", "total"], "kind", "url_keys")
+    return per_file.unionByName(totals.select("kind", F.lit(None).cast("bigint").alias("file_id"),
+                                              F.lit(None).cast("string").alias("file_name"), "url_keys"))
 
 
-def rebuild_seen_ledger(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_seen_ledger(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
     """Rebuild the ledger from every raw snapshot plus the old ledger, and write it.
 
-    Unreadable files are skipped and reported with a status. The ledger is written
-    to a fresh store; the old one is only read, so a failure leaves it untouched.
+    Unreadable files are skipped. Below ``state_path`` (a new folder unless given) lie the
+    ``ledger``, each file's status in ``file_status``, and in ``key_sources`` how many keys each
+    file and the old ledger gave. The old ledger is only read, so a failure leaves it untouched.
     """
     t = Tables(spark, root)
-    state = new_state_dir(spark, "rebuild-ledger")
-    quarantine(snapshot_file_status(spark, root).where(F.col("folder") == snap.RAW_FOLDER),
-               f"{state}/file_status")
+    state = state_path or new_state_dir(spark, "rebuild-ledger")
+    files = raw_file_keys(t, f"{state}/file_keys")
+    quarantine(files.drop("keys"), f"{state}/file_status")
     store = LedgerStore(spark, f"{state}/ledger")
-    store.write_seed(rebuilt_keys(t))
+    store.write_seed(ledger.union_keys(_keys(files), t.seen))
+    key_sources(files, t.seen).coalesce(1).write.parquet(f"{state}/key_sources")
     return store.seed()
 
 
 def source_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Distinct keys per raw file, in the old ledger, over all files and overall."""
     t = Tables(spark, root)
-    used = snap.usable(_raw(parsed_files(t)))
-    per_file = used.select(F.lit("file").alias("kind"), "file_id", "file_name",
-                           snap.distinct_keys_in_file().cast("bigint").alias("url_keys"))
-    keys = file_keys(used).select(snap.KEY)
-    seed = ledger.project_keys(t.seen)
-
-    def total(kind: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count_distinct(snap.KEY).alias("url_keys")).select(
-            F.lit(kind).alias("kind"), F.lit(None).cast("bigint").alias("file_id"),
-            F.lit(None).cast("string").alias("file_name"), "url_keys")
-
-    return (per_file.unionByName(total("ledger", seed))
-            .unionByName(total("all_files", keys))
-            .unionByName(total("total", keys.unionByName(seed))))
+    return key_sources(raw_file_keys(t, new_state_dir(spark, "key-sources") + "/file_keys"), t.seen)
 
 
 def filter_snapshot(spark: SparkSession, one_file: DataFrame, store: LedgerStore,
@@ -162,28 +175,38 @@ def filter_snapshot(spark: SparkSession, one_file: DataFrame, store: LedgerStore
     return published, {"total": total, "already_seen": total - fresh, "new": fresh}
 
 
-def _filter_file(spark: SparkSession, root: str, file_id: int | None, label: str) -> DataFrame:
+def _filter_file(spark: SparkSession, root: str, file_id: int | None, state_path: str | None) -> DataFrame:
     t = Tables(spark, root)
     seen = t.seen
     parsed = parsed_files(t)
     one = snap.latest(parsed, snap.RAW_FOLDER) if file_id is None else snap.named(parsed, file_id)
     snap.require_readable(one)
     chosen = one.select("file_id").first()["file_id"]
-    state = new_state_dir(spark, label)
+    state = state_path or new_state_dir(spark, "filter")
     store = LedgerStore(spark, f"{state}/ledger")
     store.write_seed(seen)
-    published, _ = filter_snapshot(spark, one, store, f"{state}/output/{chosen}", chosen)
+    published, counts = filter_snapshot(spark, one, store, f"{state}/output/{chosen}", chosen)
+    report = spark.createDataFrame([(chosen, *counts.values())], "file_id bigint, total bigint, already_seen bigint, new bigint")
+    report.coalesce(1).write.parquet(f"{state}/report")
     return published
 
 
-def filter_latest_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Filter the most recent raw snapshot against the ledger and publish its new rows."""
-    return _filter_file(spark, root, None, "filter-latest")
+def filter_latest_raw(spark: SparkSession, root: str, state_path: str | None = None) -> DataFrame:
+    """Filter the most recent raw snapshot against the ledger and publish its new rows.
+
+    Writes the ``output``, the advanced ``ledger`` and a ``report`` of total, already seen and new
+    rows below ``state_path``, which must be a new folder.
+    """
+    return _filter_file(spark, root, None, state_path)
+
 
+def filter_named_raw(spark: SparkSession, root: str, file_id: int | None = None,
+                     state_path: str | None = None) -> DataFrame:
+    """Filter one named snapshot file (default: the latest raw) against the ledger.
 
-def filter_named_raw(spark: SparkSession, root: str, file_id: int | None = None) -> DataFrame:
-    """Filter one named snapshot file (default: the latest raw) against the ledger."""
-    return _filter_file(spark, root, file_id, "filter-named")
+    Writes what ``filter_latest_raw`` writes.
+    """
+    return _filter_file(spark, root, file_id, state_path)
 
 
 def ledger_csv_export(spark: SparkSession, root: str) -> DataFrame:

@@ -56,14 +56,14 @@ def catalog_columns(df: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def catalog_from_folder(spark: SparkSession, path: str, glob: str = "jobs_*.csv",
-                        folder: str | None = None) -> DataFrame:
+                        folder: str | None = None, subfolders: bool = True) -> DataFrame:
     """A catalog of the CSV files below ``path`` (one row per file).
 
     Uses the text source in whole-file mode and the file metadata column.
-    Zero-byte files yield no row.
+    Zero-byte files yield no row. Without ``subfolders``, only files in ``path`` itself count.
     """
     df = (spark.read.format("text").option("wholetext", True)
-          .option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path))
+          .option("pathGlobFilter", glob).option("recursiveFileLookup", subfolders).load(path))
     return catalog_columns(df, folder)
 
 
@@ -101,20 +101,24 @@ def field(fields: Column, header: Column, name: str) -> Column:
     return null_if_na(F.get(fields, (pos - 1).cast("int")))
 
 
-def distinct_keys_in_file(key: str = KEY) -> Column:
-    """Distinct non-null key values of a parsed file, counted within its cell."""
+def keys_in_file(key: str = KEY) -> Column:
+    """The distinct non-null key values of a parsed file, found within its cell."""
     values = F.transform("records", lambda r: field(r, F.col("header"), key))
-    return F.size(F.array_distinct(F.filter(values, lambda v: v.isNotNull())))
+    return F.array_distinct(F.filter(values, lambda v: v.isNotNull()))
 
 
 def file_status(parsed: DataFrame) -> DataFrame:
     """One row per file: status, data rows and distinct keys (the last two for 'ok')."""
-    st = status(parsed)
-    ok = st == "ok"
-    return parsed.select(
-        "file_id", "folder", "file_name", st.alias("status"),
-        F.when(ok, F.size("records").cast("bigint")).alias("data_rows"),
-        F.when(ok, distinct_keys_in_file().cast("bigint")).alias("url_keys"))
+    return file_keys(parsed).drop("keys")
+
+
+def file_keys(parsed: DataFrame) -> DataFrame:
+    """The status of every file with its distinct keys themselves in ``keys`` (null unless 'ok')."""
+    ok = F.col("status") == "ok"
+    found = parsed.withColumn("status", status(parsed)).withColumn("keys", F.when(ok, keys_in_file()))
+    return found.select("file_id", "folder", "file_name", "status",
+                        F.when(ok, F.size("records").cast("bigint")).alias("data_rows"),
+                        F.when(ok, F.size("keys").cast("bigint")).alias("url_keys"), "keys")
 
 
 def usable(parsed: DataFrame, require: Sequence[str] = (KEY,)) -> DataFrame:
@@ -178,7 +182,7 @@ def read_snapshot_file(spark: SparkSession, path: str, columns: Sequence[str] =
     """
     glob = path.rstrip("/").rsplit("/", 1)[-1]
     folder = path.rstrip("/").rsplit("/", 1)[0] if "/" in path.rstrip("/") else "."
-    one = parse(catalog_from_folder(spark, folder, glob=glob))
+    one = parse(catalog_from_folder(spark, folder, glob=glob, subfolders=False))
     if one.limit(1).count() == 0:
         raise FileNotFoundError(path)
     require_readable(one, require=require)
