@@ -5,8 +5,10 @@ import io
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 
+from freshet.functions import csv_text
 from freshet.functions.csv_text import csv_records
 from freshet.functions.columns import NA_TOKENS
 from freshet.functions.csv_text import split_records
@@ -155,3 +157,18 @@ def test_a_field_of_any_length_comes_through(spark):
     long = "x" * 200_000
     row = spark.createDataFrame([(f'job_url,description\nu,"{long}"\n',)], "content string")
     assert row.select(csv_records("content").alias("r")).first()["r"][1] == ["u", long]
+
+
+def test_records_of_many_files_come_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(csv_text, "CHARACTERS", 50)
+    monkeypatch.setattr(csv_text, "FIELDS", 3)
+    # Made-up file texts: quoted line ends, blank lines, no text, an empty file, single line ends of each kind.
+    texts = ['job_url,title\nu1,"a\r\nb"\n\nu2,"c, ""d""\n"\n', None, "", "job_url\ru1\ru2", "a,a\r\n1,2\r\n,"] * 4
+    parts = list(csv_text.split_batches([pa.array(texts), pa.array([], pa.string()), pa.array(texts[:1])]))
+    assert len(parts) > 4 and max(len(p) for p in parts) < len(texts)
+    assert [r for p in parts for r in p.to_pylist()] == [split_records(t) for t in [*texts, texts[0]]]
+
+
+def test_scan_parses_every_file_once(spark, sf_small, capsys):
+    S.scan_snapshot_rows(spark, sf_small).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
