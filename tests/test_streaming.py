@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from freshet.functions.columns import NA_TOKENS
 from freshet.plans import cleaning, history, streams
 from freshet.plans.common import HIT_COLUMNS
+from freshet.sources import snapshots as snap
 from freshet.sources.snapshots import SNAPSHOT_COLUMNS
 from freshet.sources.tables import Tables
 from freshet.streaming.hits_stream import (HitStreamJob, HitStreamState, hits_stream,
                                            new_counts_by_site)
-from freshet.streaming.snapshot_stream import SnapshotStreamJob, catalog_stream, folder_stream
+from freshet.streaming.snapshot_stream import (SnapshotStreamJob, catalog_stream, folder_stream,
+                                               unseen_rows)
 from tests.oracle import assert_same
 
 
@@ -179,3 +181,10 @@ def test_late_undated_first_copy_empties_its_run(spark, sf_small, tmp_path):
     first = hit.withColumns({"row_pos": F.lit(1), "date_posted": F.lit(None).cast("date")})
     job.process(first, 1)
     assert job.cleaned_rows().count() == job.published_rows().count() == job.ledger.pieces().count() == 0
+
+
+def test_the_ledger_is_not_sent_through_the_driver(spark, sf_small, capsys):
+    t = Tables(spark, sf_small)
+    unseen_rows(snap.usable(snap.parse(t.snapshots)), t.seen).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
