@@ -15,6 +15,7 @@ from freshet.functions.csv_text import split_records
 from freshet.plans import snapshots as S
 from freshet.sources.ledger_store import read_ledger
 from freshet.sources.snapshots import LISTING_COLUMNS, SNAPSHOT_COLUMNS, read_snapshot_file
+from freshet.sources.tables import Tables
 
 
 def files(root):
@@ -172,3 +173,10 @@ def test_records_of_many_files_come_a_few_at_a_time(monkeypatch):
 def test_scan_parses_every_file_once(spark, sf_small, capsys):
     S.scan_snapshot_rows(spark, sf_small).explain()
     assert capsys.readouterr().out.count("EvalPython") == 1
+
+
+def test_ledger_rebuild_parses_only_raw_files_and_once(spark, sf_small, capsys):
+    S.rebuilt_keys(Tables(spark, sf_small)).explain()
+    plan = capsys.readouterr().out
+    parsing = plan.index("EvalPython")
+    assert plan.count("EvalPython") == 1 and S.snap.RAW_FOLDER in plan[parsing:]
